@@ -26,6 +26,13 @@ def ngrams(tokens: Column, n: int) -> Column:
     """
     if n == 1:
         return tokens
+    if n == 2:
+        pairs = F.zip_with(
+            tokens,
+            F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
+            lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)),
+        )
+        return F.filter(pairs, lambda g: g.isNotNull())
     count = F.size(tokens) - F.lit(n - 1)
     return F.when(count <= 0, F.array().cast("array<string>")).otherwise(
         F.transform(

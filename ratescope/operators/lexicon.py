@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ratescope.functions.text import WORD_PATTERN, ngrams, whitespace_tokens, words
 from ratescope.operators.relational import first_n_per_key
+from ratescope.workspace import spread
 
 MIN_CHARS = 256
 TOP_TERMS = 5
@@ -113,23 +114,20 @@ def match_terms(docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive
     if case_mode not in ("insensitive", "mixed"):
         raise ValueError(f"unknown case_mode {case_mode!r}")
     keyed, key_len, max_words = _matching_plan(terms)
-    toks = words(F.col("text"), lower=(case_mode == "insensitive"))
-    grams = F.array_distinct(
-        F.flatten(
-            F.array(
-                *[
-                    F.transform(ngrams(toks, n), lambda g, n=n: F.struct(F.lit(n).alias("n"), g.alias("g")))
-                    for n in range(1, max_words + 1)
-                ]
-            )
-        )
-    )
-    exploded = docs.select("review_id", "business_id", F.explode(grams).alias("x")).select(
+    tokenized = spread(docs).select(
         "review_id",
         "business_id",
-        F.col("x.n").alias("n"),
-        F.col("x.g").alias("gram"),
-    ).withColumn("probe", F.expr(f"substring(lower(gram), 1, {key_len})"))
+        words(F.col("text"), lower=(case_mode == "insensitive")).alias("toks"),
+    )
+    toks = F.col("toks")
+    grams = F.array_distinct(F.concat(*[ngrams(toks, n) for n in range(1, max_words + 1)]))
+    # Words never contain spaces, so a gram's word count is its spaces plus one.
+    n_words = F.char_length("gram") - F.char_length(F.replace(F.col("gram"), F.lit(" "), F.lit(""))) + 1
+    exploded = (
+        tokenized.select("review_id", "business_id", F.explode(grams).alias("gram"))
+        .withColumn("n", n_words)
+        .withColumn("probe", F.expr(f"substring(lower(gram), 1, {key_len})"))
+    )
     lowered_gram = F.lower(F.col("gram"))
     lowered_key = F.lower(F.col("key"))
     if case_mode == "insensitive":
@@ -248,8 +246,8 @@ def token_hit_count(reviews: DataFrame, lexicon: DataFrame, min_chars: int = MIN
     terms = terms.withColumn("probe", F.expr(f"substring(lower(stem), 1, {key_len})"))
     if stats["n"] <= MAX_BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    docs = qualifying_reviews(reviews, min_chars).select("review_id", "text").dropDuplicates(
-        ["review_id"]
+    docs = spread(
+        qualifying_reviews(reviews, min_chars).select("review_id", "text").dropDuplicates(["review_id"])
     )
     toks = docs.select(
         "review_id", F.posexplode(whitespace_tokens(F.col("text"))).alias("pos", "token")

@@ -165,7 +165,7 @@ _PAIR_CHUNK = 4_000_000
 def _block_pair_top_k(k: int, min_overlap: int):
     """Build the per-group function for :func:`all_pairs_top_k`."""
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         same_block = key[-2] == key[-1]
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]

@@ -54,3 +54,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage at least one partition per core.
+
+    Large inputs already arrive in many file splits, and then this is a
+    no-op; a small input stored as a single Parquet row group would
+    otherwise run the whole stage in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
