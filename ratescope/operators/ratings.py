@@ -47,6 +47,25 @@ def latest_rating(reviews: DataFrame, keep_date: bool = False) -> DataFrame:
     return latest.select(*cols)
 
 
+def merge_latest(current: DataFrame | None, reviews: DataFrame) -> DataFrame:
+    """Fold a batch of reviews into a latest-rating table
+    ``(user_id, item_id, rating, date)``.
+
+    The merge keeps, per pair, the greatest ``(date, rating)``, so a late
+    row with an older date never replaces a newer rating, and merging
+    batches one by one gives the same table as one pass over all of them.
+    """
+    new = latest_rating(reviews, keep_date=True)
+    if current is None:
+        return new
+    both = current.select("user_id", "item_id", "rating", "date").unionByName(new)
+    return (
+        both.groupBy("user_id", "item_id")
+        .agg(F.max(F.struct("date", "rating")).alias("w"))
+        .select("user_id", "item_id", F.col("w.rating").alias("rating"), F.col("w.date").alias("date"))
+    )
+
+
 def item_rater_counts(ratings: DataFrame) -> DataFrame:
     """Distinct raters and mean rating per item of a one-row-per-pair table."""
     return ratings.groupBy("item_id").agg(

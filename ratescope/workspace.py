@@ -9,21 +9,30 @@ job never overwrites or removes data it did not create in the same run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder configured for checkpoints and job output."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Return the shared folder configured for checkpoints and job output.
+
+    The folder comes from ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory).  Only a local-mode session without one gets a
+    fresh folder on the local disk, which all its threads share; on a
+    cluster a missing setting is an error, never a machine-local folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a location all executors reach."
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir to a "
+                "location every executor and the driver can reach."
+            )
+        root = tempfile.mkdtemp(prefix="ratescope-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
