@@ -129,6 +129,9 @@ def rating_kcore(
     checkpointed to the shared checkpoint folder so the lineage (and the
     plan Catalyst must optimise) stays one pass long.
     """
+    from ratescope.workspace import shared_root
+
+    shared_root(ratings.sparkSession)
     current = ratings.checkpoint()
     size = current.count()
     while True:
