@@ -43,5 +43,6 @@ def ngrams(tokens: Column, n: int) -> Column:
 
 
 def whitespace_tokens(text: Column) -> Column:
-    """Array of the maximal runs of non-white-space characters."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
+    """Array of the maximal runs of non-white-space characters (Unicode
+    white space, so a no-break space separates tokens too)."""
+    return F.regexp_extract_all(text, F.lit(r"(?U)\S+"), F.lit(0))

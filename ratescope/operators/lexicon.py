@@ -253,10 +253,12 @@ def token_hit_count(reviews: DataFrame, lexicon: DataFrame, min_chars: int = MIN
         "review_id", F.posexplode(whitespace_tokens(F.col("text"))).alias("pos", "token")
     )
     # Every place inside the token where a word starts: the rest of the token from there.
+    # Backslashes are escape characters in SQL string literals, so double them.
+    word = WORD_PATTERN.replace("\\", "\\\\")
     starts = F.expr(
         "transform(filter(sequence(1, char_length(token)), i -> "
-        f"substring(token, i, 1) rlike '{WORD_PATTERN}' and "
-        f"(i = 1 or not substring(token, i - 1, 1) rlike '{WORD_PATTERN}')), "
+        f"substring(token, i, 1) rlike '{word}' and "
+        f"(i = 1 or not substring(token, i - 1, 1) rlike '{word}')), "
         "i -> substring(token, i))"
     )
     tails = toks.select("review_id", "pos", F.explode(starts).alias("tail")).withColumn(

@@ -361,7 +361,8 @@ def approx_top_k(
         )
         sig = proj.groupBy("row_id", (F.col("h") / bits).cast("int").alias("t")).agg(
             F.sum(
-                F.when(F.col("p") > 0, F.shiftleft(F.lit(1).cast("long"), F.col("h") % bits)).otherwise(0)
+                F.when(F.col("p") > 0, F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(h % {bits} AS INT))"))
+                .otherwise(F.lit(0).cast("long"))
             ).alias("sig")
         )
     grp = (F.col("t").cast("long") * F.lit(1 << max(bits, 1)) + F.col("sig")).alias("grp")
