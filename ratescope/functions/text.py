@@ -19,27 +19,36 @@ def words(text: Column, lower: bool = True) -> Column:
     return F.regexp_extract_all(src, F.lit(WORD_PATTERN), F.lit(0))
 
 
-def ngrams(tokens: Column, n: int) -> Column:
+def ngrams(tokens: Column, n: int, leads: list[str] | None = None) -> Column:
     """Array of the runs of ``n`` consecutive words, each joined by one space.
 
-    ``n == 1`` returns the words themselves.
+    With ``leads``, only runs whose first word (lower-cased) is one of them
+    are kept; a dictionary whose multi-word terms start with a few words
+    then needs only a few runs per text.  ``n == 1`` returns the words.
     """
     if n == 1:
         return tokens
+    lead_set = F.array(*[F.lit(w) for w in sorted(set(leads))]) if leads is not None else None
+
+    def keep(first: Column) -> Column:
+        return F.lit(True) if lead_set is None else F.array_contains(lead_set, F.lower(first))
+
     if n == 2:
         pairs = F.zip_with(
             tokens,
             F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
-            lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)),
+            lambda a, b: F.when(b.isNotNull() & keep(a), F.concat(a, F.lit(" "), b)),
         )
-        return F.filter(pairs, lambda g: g.isNotNull())
+        return F.array_compact(pairs)
     count = F.size(tokens) - F.lit(n - 1)
-    return F.when(count <= 0, F.array().cast("array<string>")).otherwise(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-            lambda i: F.array_join(F.slice(tokens, i, F.lit(n)), " "),
-        )
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
+        lambda i: F.when(
+            (i <= count) & keep(F.element_at(tokens, i)),
+            F.array_join(F.slice(tokens, i, F.lit(n)), " "),
+        ),
     )
+    return F.array_compact(runs)
 
 
 def whitespace_tokens(text: Column) -> Column:

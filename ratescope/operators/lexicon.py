@@ -29,6 +29,9 @@ MIN_CHARS = 256
 TOP_TERMS = 5
 # Dictionaries up to this many terms are broadcast to every task.
 MAX_BROADCAST_TERMS = 200_000
+# Up to this many distinct first words of multi-word terms are inlined to
+# restrict which word runs are generated; beyond it every run is generated.
+MAX_LEAD_WORDS = 1_000
 
 _TRIM = r"(?U)^\s+|\s+$"
 
@@ -88,19 +91,33 @@ def review_postal_codes(reviews: DataFrame, businesses: DataFrame, min_chars: in
     )
 
 
-def _matching_plan(terms: DataFrame) -> tuple[DataFrame, int, int]:
-    """Broadcast-ready term table plus the key length and longest term."""
+def _matching_plan(terms: DataFrame) -> tuple[DataFrame, int, int, list[str] | None]:
+    """Broadcast-ready term table, key length, longest term in words and the
+    lower-cased first words of multi-word terms (None when there are too
+    many to list)."""
     keyed = _term_keys(terms)
     stats = keyed.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.char_length("key")).alias("k"),
         F.max("n_words").alias("w"),
+        F.count_distinct(
+            F.when(F.col("n_words") > 1, F.lower(F.split(F.col("key"), " ").getItem(0)))
+        ).alias("n_leads"),
     ).first()
     n_terms, key_len, max_words = stats["n"], stats["k"] or 1, stats["w"] or 1
+    leads = None
+    if stats["n_leads"] <= MAX_LEAD_WORDS:
+        leads = [
+            r["lead"]
+            for r in keyed.where(F.col("n_words") > 1)
+            .select(F.lower(F.split(F.col("key"), " ").getItem(0)).alias("lead"))
+            .distinct()
+            .collect()
+        ]
     keyed = keyed.withColumn("probe", F.expr(f"substring(lower(key), 1, {key_len})"))
     if n_terms <= MAX_BROADCAST_TERMS:
         keyed = F.broadcast(keyed)
-    return keyed, key_len, max_words
+    return keyed, key_len, max_words, leads
 
 
 def match_terms(docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive") -> DataFrame:
@@ -113,14 +130,14 @@ def match_terms(docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive
     """
     if case_mode not in ("insensitive", "mixed"):
         raise ValueError(f"unknown case_mode {case_mode!r}")
-    keyed, key_len, max_words = _matching_plan(terms)
+    keyed, key_len, max_words, leads = _matching_plan(terms)
     tokenized = spread(docs).select(
         "review_id",
         "business_id",
         words(F.col("text"), lower=(case_mode == "insensitive")).alias("toks"),
     )
     toks = F.col("toks")
-    grams = F.array_distinct(F.concat(*[ngrams(toks, n) for n in range(1, max_words + 1)]))
+    grams = F.array_distinct(F.concat(*[ngrams(toks, n, leads) for n in range(1, max_words + 1)]))
     # Words never contain spaces, so a gram's word count is its spaces plus one.
     n_words = F.char_length("gram") - F.char_length(F.replace(F.col("gram"), F.lit(" "), F.lit(""))) + 1
     exploded = (

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratescope.operators.ratings import scaled_centering
+from ratescope.workspace import shared_root
 
 DEFAULT_K = 50
 SIM_DECIMALS = 12
@@ -281,8 +282,13 @@ def _blocked_candidates(scaled: DataFrame, assign: DataFrame, k: int, min_overla
 
 
 def _scaled_rows(ratings: DataFrame, row: str, col: str) -> DataFrame:
+    """Centred entries of rows with a non-zero norm, checkpointed to the
+    shared folder: the block count and the block join both read them, and
+    a lost executor recomputes from the checkpoint, not from the raw log."""
+    shared_root(ratings.sparkSession)
     scaled = scaled_centering(ratings, row).where(F.col("nsq") > 0)
-    return scaled.select(F.col(row).alias("row_id"), F.col(col).alias("col_id"), "cs", "nsq")
+    scaled = scaled.select(F.col(row).alias("row_id"), F.col(col).alias("col_id"), "cs", "nsq")
+    return scaled.checkpoint()
 
 
 def all_pairs_top_k(
