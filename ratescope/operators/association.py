@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratescope.functions.stats import bonferroni, t_test_p_value
+from ratescope.operators.relational import grid_join
 
 TOP_CORRELATED = 20
 R_DECIMALS = 12
@@ -38,20 +39,15 @@ def join_usage_outcome(
 
     With ``fill_zero`` every term gets a row for every code with an outcome
     and reviews, usage 0 where the term has no hit.  Without it, only codes
-    where the term occurs are kept.  The dictionary is a bounded table, so
-    it is gathered into one array row and broadcast; each code row then
-    expands to one row per term.
+    where the term occurs are kept.  The full grid is built by
+    :func:`grid_join` (code rows copied to hash buckets of the dictionary).
     """
     groups = outcome_groups(outcome, n_docs)
     u = usage.select(F.col("postal_code").alias("zip"), "term", "usage")
     if not fill_zero:
         return u.join(groups, "zip").select("term", "zip", "usage", "outcome")
-    term_list = terms.agg(F.collect_set("term").alias("terms")).withColumn("_one", F.lit(1))
-    grid = (
-        groups.withColumn("_one", F.lit(1))
-        .join(F.broadcast(term_list), "_one")
-        .select("zip", "outcome", F.explode("terms").alias("term"))
-    )
+    buckets = int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = grid_join(groups, terms.select("term"), buckets)
     return grid.join(u, ["zip", "term"], "left").select(
         "term", "zip", F.coalesce(F.col("usage"), F.lit(0.0)).alias("usage"), "outcome"
     )
@@ -86,14 +82,9 @@ def term_correlation(aligned: DataFrame) -> DataFrame:
 
 def term_tests(corrs: DataFrame, terms: DataFrame) -> DataFrame:
     """Every dictionary term with ``n, r, p_value, p_adjusted``; the family
-    size ``m`` is the number of dictionary terms."""
-    m = terms.agg(F.count(F.lit(1)).alias("m")).withColumn("_one", F.lit(1))
-    full = (
-        terms.select("term")
-        .join(corrs, "term", "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(m), "_one")
-    )
+    size ``m`` is the number of dictionary terms (one small count)."""
+    m = terms.count()
+    full = terms.select("term").join(corrs, "term", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     p = t_test_p_value(F.col("r"), n)
     return full.select(
@@ -101,7 +92,7 @@ def term_tests(corrs: DataFrame, terms: DataFrame) -> DataFrame:
         n.alias("n"),
         "r",
         p.alias("p_value"),
-        bonferroni(p, F.col("m")).alias("p_adjusted"),
+        bonferroni(p, m).alias("p_adjusted"),
     )
 
 

@@ -230,19 +230,16 @@ def term_usage_overall(
         docs.select("review_id", "business_id")
         .distinct()
         .join(pl, "business_id", "left_semi")
-        .agg(F.count(F.lit(1)).alias("n_docs"))
-        .withColumn("_one", F.lit(1))
+        .count()
     )
     return (
         terms.select("term")
         .join(n_hits, "term", "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(n_docs), "_one")
         .select(
             "term",
             F.coalesce(F.col("n_hits"), F.lit(0)).cast("long").alias("n_hits"),
-            "n_docs",
-            F.coalesce(F.try_divide(F.col("n_hits"), F.col("n_docs")), F.lit(0.0)).alias("usage"),
+            F.lit(n_docs).cast("long").alias("n_docs"),
+            F.coalesce(F.try_divide(F.col("n_hits"), F.lit(n_docs)), F.lit(0.0)).alias("usage"),
         )
     )
 

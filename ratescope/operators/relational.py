@@ -30,3 +30,21 @@ def first_n_per_key(
     return df.withColumn(rank_col, F.row_number().over(w).cast("long")).where(
         F.col(rank_col) <= n
     )
+
+
+def grid_join(replicated: DataFrame, partitioned: DataFrame, buckets: int) -> DataFrame:
+    """Every row of ``replicated`` next to every row of ``partitioned``, as an
+    equi-join on hash buckets.
+
+    ``partitioned`` is split into ``buckets`` hash buckets and each row of
+    ``replicated`` is copied once per bucket, so the product is spread over
+    ``buckets`` join keys instead of being built in one place.  Use it only
+    where the product itself is the required result (a term-by-code grid,
+    watched users by venues) and put the smaller side first.
+    """
+    k = max(int(buckets), 1)
+    first = partitioned.columns[0]
+    return replicated.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).join(
+        partitioned.withColumn("_bucket", F.pmod(F.xxhash64(F.col(f"`{first}`")), F.lit(k)).cast("int")),
+        "_bucket",
+    ).drop("_bucket")
