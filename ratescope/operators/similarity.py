@@ -163,47 +163,45 @@ _BLOCK_RESULT = T.StructType(
 _PAIR_CHUNK = 4_000_000
 
 
-def _block_pair_top_k(k: int, min_overlap: int):
-    """Build the per-group function for :func:`all_pairs_top_k`."""
-
-    def run(key, pdf):
-        same_block = key[-2] == key[-1]
-        left = pdf[pdf["side"] == 0]
-        right = pdf[pdf["side"] == 1]
-        l_ids, l_idx = np.unique(left["row_id"].to_numpy(dtype=object), return_inverse=True)
-        r_ids, r_idx = np.unique(right["row_id"].to_numpy(dtype=object), return_inverse=True)
-        n_l, n_r = len(l_ids), len(r_ids)
-        if n_l == 0 or n_r == 0:
-            return pd.DataFrame(
-                {
-                    "row_id": pd.Series([], dtype=object),
-                    "neighbor_id": pd.Series([], dtype=object),
-                    "sim": pd.Series([], dtype=np.float64),
-                    "overlap": pd.Series([], dtype=np.int64),
-                }
-            )
-
-        codes, _ = pd.factorize(
-            pd.concat([left["col_id"], right["col_id"]], ignore_index=True)
-        )
+class _BlockPair:
+    """Dot products and overlaps of one block pair, accumulated column by
+    column; rows are addressed by their dense index within their block."""
+
+    def __init__(self, key, n_l: int, n_r: int):
+        self.key = key
+        self.n_l, self.n_r = n_l, n_r
+        self.dot = np.zeros(n_l * n_r, dtype=np.float64)
+        self.ovl = np.zeros(n_l * n_r, dtype=np.float64)
+        self.l_ids = np.empty(n_l, dtype=object)
+        self.r_ids = np.empty(n_r, dtype=object)
+        self.l_nsq = np.zeros(n_l)
+        self.r_nsq = np.zeros(n_r)
+
+    def add(self, chunk: pd.DataFrame) -> None:
+        left = chunk[chunk["side"].to_numpy() == 0]
+        right = chunk[chunk["side"].to_numpy() == 1]
+        l_idx = left["idx"].to_numpy(np.int64)
+        r_idx = right["idx"].to_numpy(np.int64)
+        self.l_ids[l_idx] = left["row_id"].to_numpy(object)
+        self.l_nsq[l_idx] = left["nsq"].to_numpy(np.float64)
+        self.r_ids[r_idx] = right["row_id"].to_numpy(object)
+        self.r_nsq[r_idx] = right["nsq"].to_numpy(np.float64)
+        if len(left) == 0 or len(right) == 0:
+            return
+        codes, _ = pd.factorize(pd.concat([left["col_id"], right["col_id"]], ignore_index=True))
         l_col, r_col = codes[: len(left)], codes[len(left):]
-        l_val = left["cs"].to_numpy(dtype=np.float64)
-        r_val = right["cs"].to_numpy(dtype=np.float64)
-
+        l_val = left["cs"].to_numpy(np.float64)
+        r_val = right["cs"].to_numpy(np.float64)
         order = np.argsort(r_col, kind="stable")
         r_col_s, r_idx_s, r_val_s = r_col[order], r_idx[order], r_val[order]
         starts = np.searchsorted(r_col_s, l_col, side="left")
         counts = np.searchsorted(r_col_s, l_col, side="right") - starts
-
-        size = n_l * n_r
-        dot = np.zeros(size, dtype=np.float64)
-        ovl = np.zeros(size, dtype=np.float64)
         cum = np.cumsum(counts)
+        size = self.n_l * self.n_r
         begin = 0
         while begin < len(l_col):
             base = cum[begin - 1] if begin else 0
-            end = int(np.searchsorted(cum, base + _PAIR_CHUNK, side="right"))
-            end = max(end, begin + 1)
+            end = max(int(np.searchsorted(cum, base + _PAIR_CHUNK, side="right")), begin + 1)
             idx = np.arange(begin, end)
             cnt = counts[idx]
             total = int(cnt.sum())
@@ -211,41 +209,86 @@ def _block_pair_top_k(k: int, min_overlap: int):
                 rep = np.repeat(idx, cnt)
                 first = np.repeat(np.cumsum(cnt) - cnt, cnt)
                 pos = np.repeat(starts[idx], cnt) + (np.arange(total) - first)
-                flat = l_idx[rep] * n_r + r_idx_s[pos]
-                dot += np.bincount(flat, weights=l_val[rep] * r_val_s[pos], minlength=size)
-                ovl += np.bincount(flat, minlength=size)
+                flat = l_idx[rep] * self.n_r + r_idx_s[pos]
+                self.dot += np.bincount(flat, weights=l_val[rep] * r_val_s[pos], minlength=size)
+                self.ovl += np.bincount(flat, minlength=size)
             begin = end
 
-        l_nsq = left.groupby(l_idx)["nsq"].max().reindex(range(n_l)).to_numpy(np.float64)
-        r_nsq = right.groupby(r_idx)["nsq"].max().reindex(range(n_r)).to_numpy(np.float64)
-        denom = np.sqrt(l_nsq)[:, None] * np.sqrt(r_nsq)[None, :]
+    def top_k(self, k: int, min_overlap: int) -> pd.DataFrame:
+        same_block = self.key[1] == self.key[2]
+        denom = np.sqrt(self.l_nsq)[:, None] * np.sqrt(self.r_nsq)[None, :]
         with np.errstate(divide="ignore", invalid="ignore"):
-            sim = (dot.reshape(n_l, n_r) / denom)
-        ovl = ovl.reshape(n_l, n_r)
+            sim = self.dot.reshape(self.n_l, self.n_r) / denom
+        ovl = self.ovl.reshape(self.n_l, self.n_r)
         ok = (ovl >= min_overlap) & (denom > 0) & (sim > 0)
         if same_block:
-            ok &= l_ids[:, None] != r_ids[None, :]
-
-        def best(s, o, mask, ids_row, ids_nb):
-            score = np.where(mask, np.round(s, SIM_DECIMALS), -np.inf)
-            if score.shape[1] > k:
-                kth = -np.partition(-score, k - 1, axis=1)[:, k - 1]
-                mask = mask & (score >= (kth - 1e-11)[:, None])
-            i, j = np.nonzero(mask)
-            return pd.DataFrame(
-                {
-                    "row_id": ids_row[i],
-                    "neighbor_id": ids_nb[j],
-                    "sim": s[i, j],
-                    "overlap": o[i, j].astype(np.int64),
-                }
-            )
-
-        parts = [best(sim, ovl, ok, l_ids, r_ids)]
+            ok &= self.l_ids[:, None] != self.r_ids[None, :]
+        parts = [_best(sim, ovl, ok, self.l_ids, self.r_ids, k)]
         if not same_block:
-            parts.append(best(sim.T, ovl.T, ok.T, r_ids, l_ids))
+            parts.append(_best(sim.T, ovl.T, ok.T, self.r_ids, self.l_ids, k))
         return pd.concat(parts, ignore_index=True)
 
+
+def _best(s, o, mask, ids_row, ids_nb, k: int) -> pd.DataFrame:
+    """Each row's candidates down to its k-th best rounded similarity (ties kept)."""
+    score = np.where(mask, np.round(s, SIM_DECIMALS), -np.inf)
+    if score.shape[1] > k:
+        kth = -np.partition(-score, k - 1, axis=1)[:, k - 1]
+        mask = mask & (score >= (kth - 1e-11)[:, None])
+    i, j = np.nonzero(mask)
+    return pd.DataFrame(
+        {
+            "row_id": pd.Series(ids_row[i], dtype=object),
+            "neighbor_id": pd.Series(ids_nb[j], dtype=object),
+            "sim": s[i, j].astype(np.float64),
+            "overlap": o[i, j].astype(np.int64),
+        }
+    )
+
+
+def _stream_block_pairs(k: int, min_overlap: int):
+    """Per-partition function for :func:`_blocked_candidates`.
+
+    Rows arrive sorted by (block pair, column, side).  Entries of one column
+    are held until the column is complete, then folded into the block
+    pair's accumulator; when the block pair changes its top-k rows are
+    emitted.  Memory is the accumulator plus one column's entries.
+    """
+    group_cols = ["grp", "pa", "pb"]
+
+    def run(batches):
+        current = None
+        pending = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            tail = pdf.iloc[-1]
+            in_tail = (
+                (pdf["grp"].to_numpy() == tail["grp"])
+                & (pdf["pa"].to_numpy() == tail["pa"])
+                & (pdf["pb"].to_numpy() == tail["pb"])
+                & (pdf["col_id"].to_numpy() == tail["col_id"])
+            )
+            pending = pdf[in_tail]
+            ready = pdf[~in_tail]
+            for key, chunk in ready.groupby(group_cols, sort=False):
+                if current is None or current.key != key:
+                    if current is not None:
+                        yield current.top_k(k, min_overlap)
+                    current = _BlockPair(key, int(chunk["n_l"].iat[0]), int(chunk["n_r"].iat[0]))
+                current.add(chunk)
+        if pending is not None and len(pending):
+            for key, chunk in pending.groupby(group_cols, sort=False):
+                if current is None or current.key != key:
+                    if current is not None:
+                        yield current.top_k(k, min_overlap)
+                    current = _BlockPair(key, int(chunk["n_l"].iat[0]), int(chunk["n_r"].iat[0]))
+                current.add(chunk)
+        if current is not None:
+            yield current.top_k(k, min_overlap)
+
     return run
 
 
@@ -255,30 +298,45 @@ def _blocked_candidates(scaled: DataFrame, assign: DataFrame, k: int, min_overla
     ``scaled`` holds ``row_id, col_id, cs, nsq``; ``assign`` gives every row
     its group ``grp``, its sub-block ``sub`` and the group's ``n_sub``.
     Rows meet when they share a group; within a group every sub-block pair
-    ``(a, b)``, ``a <= b``, is one task, so a task never holds more than two
-    sub-blocks whatever the size of the group.
+    ``(a, b)``, ``a <= b``, is handled by one streaming accumulator.  Each
+    row gets a dense index inside its sub-block (sub-blocks are small, so
+    that window is bounded), entries are hash-partitioned by sub-block pair
+    and sorted by column, and the accumulator never holds more than one
+    column's entries at a time, whatever the size of a single row.
     """
-    entries = scaled.join(assign, "row_id")
-    cols = ["row_id", "col_id", "cs", "nsq"]
+    w = Window.partitionBy("grp", "sub").orderBy("row_id")
+    indexed = assign.withColumn("idx", (F.row_number().over(w) - 1).cast("long")).withColumn(
+        "n_block", F.count(F.lit(1)).over(Window.partitionBy("grp", "sub"))
+    )
+    sizes = indexed.select("grp", "sub", "n_block").distinct()
+    entries = scaled.join(indexed, "row_id")
+    cols = ["row_id", "col_id", "cs", "nsq", "idx"]
     left = entries.select(
         "grp",
         F.col("sub").alias("pa"),
         F.explode(F.sequence(F.col("sub"), F.col("n_sub") - 1)).alias("pb"),
         F.lit(0).alias("side"),
+        F.col("n_block").alias("n_l"),
         *cols,
+    ).join(
+        sizes.select("grp", F.col("sub").alias("pb"), F.col("n_block").alias("n_r")), ["grp", "pb"]
     )
     right = entries.select(
         "grp",
         F.explode(F.sequence(F.lit(0), F.col("sub"))).alias("pa"),
         F.col("sub").alias("pb"),
         F.lit(1).alias("side"),
+        F.col("n_block").alias("n_r"),
         *cols,
+    ).join(
+        sizes.select("grp", F.col("sub").alias("pa"), F.col("n_block").alias("n_l")), ["grp", "pa"]
     )
-    return (
+    ordered = (
         left.unionByName(right)
-        .groupBy("grp", "pa", "pb")
-        .applyInPandas(_block_pair_top_k(k, min_overlap), _BLOCK_RESULT)
+        .repartition("grp", "pa", "pb")
+        .sortWithinPartitions("grp", "pa", "pb", "col_id", "side")
     )
+    return ordered.mapInPandas(_stream_block_pairs(k, min_overlap), _BLOCK_RESULT)
 
 
 def _scaled_rows(ratings: DataFrame, row: str, col: str) -> DataFrame:

@@ -145,3 +145,18 @@ def test_token_hit_count_brute_force(spark, data_root):
         n = sum(1 for p in patterns for tok in tokens if p.search(tok))
         assert got.loc[r.review_id, "n_hits"] == n, r.review_id
         assert got.loc[r.review_id, "n_tokens"] == len(tokens)
+
+
+def test_blocked_all_pairs_across_small_batches(spark, data_root):
+    """Tiny Arrow batches split columns and block pairs across batches."""
+    data_dir = f"{data_root}/sf0.01"
+    expected = duckdb_result(data_dir, sql.ITEM_NEIGHBORS_ALL_ITEMS)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        prepared = recommender.prepared(spark, data_dir)
+        got = S.all_pairs_top_k(prepared, "item_id", "user_id", 50, 1, rows_per_block=7)
+        got = got.select("item_id", "rank", "neighbor_id", "sim").toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert_same_rows(got, expected)
