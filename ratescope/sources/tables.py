@@ -34,22 +34,31 @@ def scan_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
+# No field equals this, so only an unquoted empty field reads as null.
+_NO_NULL_MARKER = "\u0000"
+
+
+def _csv_reader(spark: SparkSession, header: bool):
+    return (
+        spark.read.option("header", header)
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("nullValue", _NO_NULL_MARKER)
+        .option("mode", "FAILFAST")
+    )
+
+
 def scan_csv_records(
     spark: SparkSession, path: str, columns: Mapping[int, str], header: bool = True
 ) -> DataFrame:
     """Quoted CSV read as text, keeping the fields at the given positions.
 
     ``columns`` maps a 0-based field position to its output name.  A doubled
-    quote inside a quoted field is an escaped quote, and an empty field
-    stays an empty string (it is a sentinel, not a missing value).
+    quote inside a quoted field is an escaped quote.  A quoted empty field
+    (``""``) stays an empty string and an unquoted empty field is null; the
+    sentinel rules treat both as missing.
     """
-    raw = (
-        spark.read.option("header", header)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    raw = _csv_reader(spark, header).csv(path)
     names = raw.columns
     return raw.select(*[F.col(f"`{names[i]}`").alias(name) for i, name in columns.items()])
 
@@ -60,13 +69,7 @@ def scan_csv_named(spark: SparkSession, path: str) -> DataFrame:
     Repeated header lines further down the file are kept as data rows; pass
     the result through ``drop_header_rows`` to remove them.
     """
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return _csv_reader(spark, True).csv(path)
 
 
 def scan_lexicon(spark: SparkSession, path: str) -> DataFrame:
