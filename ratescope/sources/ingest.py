@@ -132,7 +132,7 @@ def review_rejections(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies")
     )
     reason = review_reject_reason()
-    # The first copy takes the row's own verdict; the other copies are duplicates.
+    # The first copy keeps the reason its own fields give; the other copies are duplicates.
     firsts = ranked.select(reason.alias("reason"), F.lit(1).cast("long").alias("n"))
     dups = ranked.where(F.col("copies") > 1).select(
         F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("n")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
 from ratescope.operators import factors as FA
-from ratescope.operators import ratings as R
 from ratescope.operators import similarity as S
 from ratescope.plans import recommender, text_study
 from ratescope.plans import reference_sql as sql
