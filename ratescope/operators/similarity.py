@@ -163,89 +163,6 @@ _BLOCK_RESULT = T.StructType(
 _PAIR_CHUNK = 4_000_000
 
 
-class _BlockPair:
-    """Dot products and overlaps of one block pair, accumulated column by
-    column; rows are addressed by their dense index within their block."""
-
-    def __init__(self, key, n_l: int, n_r: int):
-        self.key = key
-        self.n_l, self.n_r = n_l, n_r
-        self.dot = np.zeros(n_l * n_r, dtype=np.float64)
-        self.ovl = np.zeros(n_l * n_r, dtype=np.float64)
-        self.l_ids = np.empty(n_l, dtype=object)
-        self.r_ids = np.empty(n_r, dtype=object)
-        self.l_nsq = np.zeros(n_l)
-        self.r_nsq = np.zeros(n_r)
-
-    def add(self, chunk: pd.DataFrame) -> None:
-        left = chunk[chunk["side"].to_numpy() == 0]
-        right = chunk[chunk["side"].to_numpy() == 1]
-        l_idx = left["idx"].to_numpy(np.int64)
-        r_idx = right["idx"].to_numpy(np.int64)
-        self.l_ids[l_idx] = left["row_id"].to_numpy(object)
-        self.l_nsq[l_idx] = left["nsq"].to_numpy(np.float64)
-        self.r_ids[r_idx] = right["row_id"].to_numpy(object)
-        self.r_nsq[r_idx] = right["nsq"].to_numpy(np.float64)
-        if len(left) == 0 or len(right) == 0:
-            return
-        codes, _ = pd.factorize(pd.concat([left["col_id"], right["col_id"]], ignore_index=True))
-        l_col, r_col = codes[: len(left)], codes[len(left):]
-        l_val = left["cs"].to_numpy(np.float64)
-        r_val = right["cs"].to_numpy(np.float64)
-        order = np.argsort(r_col, kind="stable")
-        r_col_s, r_idx_s, r_val_s = r_col[order], r_idx[order], r_val[order]
-        starts = np.searchsorted(r_col_s, l_col, side="left")
-        counts = np.searchsorted(r_col_s, l_col, side="right") - starts
-        cum = np.cumsum(counts)
-        size = self.n_l * self.n_r
-        begin = 0
-        while begin < len(l_col):
-            base = cum[begin - 1] if begin else 0
-            end = max(int(np.searchsorted(cum, base + _PAIR_CHUNK, side="right")), begin + 1)
-            idx = np.arange(begin, end)
-            cnt = counts[idx]
-            total = int(cnt.sum())
-            if total:
-                rep = np.repeat(idx, cnt)
-                first = np.repeat(np.cumsum(cnt) - cnt, cnt)
-                pos = np.repeat(starts[idx], cnt) + (np.arange(total) - first)
-                flat = l_idx[rep] * self.n_r + r_idx_s[pos]
-                self.dot += np.bincount(flat, weights=l_val[rep] * r_val_s[pos], minlength=size)
-                self.ovl += np.bincount(flat, minlength=size)
-            begin = end
-
-    def top_k(self, k: int, min_overlap: int) -> pd.DataFrame:
-        same_block = self.key[1] == self.key[2]
-        denom = np.sqrt(self.l_nsq)[:, None] * np.sqrt(self.r_nsq)[None, :]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sim = self.dot.reshape(self.n_l, self.n_r) / denom
-        ovl = self.ovl.reshape(self.n_l, self.n_r)
-        ok = (ovl >= min_overlap) & (denom > 0) & (sim > 0)
-        if same_block:
-            ok &= self.l_ids[:, None] != self.r_ids[None, :]
-        parts = [_best(sim, ovl, ok, self.l_ids, self.r_ids, k)]
-        if not same_block:
-            parts.append(_best(sim.T, ovl.T, ok.T, self.r_ids, self.l_ids, k))
-        return pd.concat(parts, ignore_index=True)
-
-
-def _best(s, o, mask, ids_row, ids_nb, k: int) -> pd.DataFrame:
-    """Each row's candidates down to its k-th best rounded similarity (ties kept)."""
-    score = np.where(mask, np.round(s, SIM_DECIMALS), -np.inf)
-    if score.shape[1] > k:
-        kth = -np.partition(-score, k - 1, axis=1)[:, k - 1]
-        mask = mask & (score >= (kth - 1e-11)[:, None])
-    i, j = np.nonzero(mask)
-    return pd.DataFrame(
-        {
-            "row_id": pd.Series(ids_row[i], dtype=object),
-            "neighbor_id": pd.Series(ids_nb[j], dtype=object),
-            "sim": s[i, j].astype(np.float64),
-            "overlap": o[i, j].astype(np.int64),
-        }
-    )
-
-
 def _stream_block_pairs(k: int, min_overlap: int):
     """Per-partition function for :func:`_blocked_candidates`.
 
@@ -254,6 +171,91 @@ def _stream_block_pairs(k: int, min_overlap: int):
     pair's accumulator; when the block pair changes its top-k rows are
     emitted.  Memory is the accumulator plus one column's entries.
     """
+    # Helpers are defined here, not at module level, so that the function
+    # shipped to the Python workers carries them by value and the workers
+    # need nothing but NumPy and pandas.
+    class BlockPair:
+        """Dot products and overlaps of one block pair, accumulated column by
+        column; rows are addressed by their dense index within their block."""
+
+        def __init__(self, key, n_l: int, n_r: int):
+            self.key = key
+            self.n_l, self.n_r = n_l, n_r
+            self.dot = np.zeros(n_l * n_r, dtype=np.float64)
+            self.ovl = np.zeros(n_l * n_r, dtype=np.float64)
+            self.l_ids = np.empty(n_l, dtype=object)
+            self.r_ids = np.empty(n_r, dtype=object)
+            self.l_nsq = np.zeros(n_l)
+            self.r_nsq = np.zeros(n_r)
+
+        def add(self, chunk: pd.DataFrame) -> None:
+            left = chunk[chunk["side"].to_numpy() == 0]
+            right = chunk[chunk["side"].to_numpy() == 1]
+            l_idx = left["idx"].to_numpy(np.int64)
+            r_idx = right["idx"].to_numpy(np.int64)
+            self.l_ids[l_idx] = left["row_id"].to_numpy(object)
+            self.l_nsq[l_idx] = left["nsq"].to_numpy(np.float64)
+            self.r_ids[r_idx] = right["row_id"].to_numpy(object)
+            self.r_nsq[r_idx] = right["nsq"].to_numpy(np.float64)
+            if len(left) == 0 or len(right) == 0:
+                return
+            codes, _ = pd.factorize(pd.concat([left["col_id"], right["col_id"]], ignore_index=True))
+            l_col, r_col = codes[: len(left)], codes[len(left):]
+            l_val = left["cs"].to_numpy(np.float64)
+            r_val = right["cs"].to_numpy(np.float64)
+            order = np.argsort(r_col, kind="stable")
+            r_col_s, r_idx_s, r_val_s = r_col[order], r_idx[order], r_val[order]
+            starts = np.searchsorted(r_col_s, l_col, side="left")
+            counts = np.searchsorted(r_col_s, l_col, side="right") - starts
+            cum = np.cumsum(counts)
+            size = self.n_l * self.n_r
+            begin = 0
+            while begin < len(l_col):
+                base = cum[begin - 1] if begin else 0
+                end = max(int(np.searchsorted(cum, base + _PAIR_CHUNK, side="right")), begin + 1)
+                idx = np.arange(begin, end)
+                cnt = counts[idx]
+                total = int(cnt.sum())
+                if total:
+                    rep = np.repeat(idx, cnt)
+                    first = np.repeat(np.cumsum(cnt) - cnt, cnt)
+                    pos = np.repeat(starts[idx], cnt) + (np.arange(total) - first)
+                    flat = l_idx[rep] * self.n_r + r_idx_s[pos]
+                    self.dot += np.bincount(flat, weights=l_val[rep] * r_val_s[pos], minlength=size)
+                    self.ovl += np.bincount(flat, minlength=size)
+                begin = end
+
+        def top_k(self, k: int, min_overlap: int) -> pd.DataFrame:
+            same_block = self.key[1] == self.key[2]
+            denom = np.sqrt(self.l_nsq)[:, None] * np.sqrt(self.r_nsq)[None, :]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                sim = self.dot.reshape(self.n_l, self.n_r) / denom
+            ovl = self.ovl.reshape(self.n_l, self.n_r)
+            ok = (ovl >= min_overlap) & (denom > 0) & (sim > 0)
+            if same_block:
+                ok &= self.l_ids[:, None] != self.r_ids[None, :]
+            parts = [best(sim, ovl, ok, self.l_ids, self.r_ids, k)]
+            if not same_block:
+                parts.append(best(sim.T, ovl.T, ok.T, self.r_ids, self.l_ids, k))
+            return pd.concat(parts, ignore_index=True)
+
+
+    def best(s, o, mask, ids_row, ids_nb, k: int) -> pd.DataFrame:
+        """Each row's candidates down to its k-th best rounded similarity (ties kept)."""
+        score = np.where(mask, np.round(s, SIM_DECIMALS), -np.inf)
+        if score.shape[1] > k:
+            kth = -np.partition(-score, k - 1, axis=1)[:, k - 1]
+            mask = mask & (score >= (kth - 1e-11)[:, None])
+        i, j = np.nonzero(mask)
+        return pd.DataFrame(
+            {
+                "row_id": pd.Series(ids_row[i], dtype=object),
+                "neighbor_id": pd.Series(ids_nb[j], dtype=object),
+                "sim": s[i, j].astype(np.float64),
+                "overlap": o[i, j].astype(np.int64),
+            }
+        )
+
     group_cols = ["grp", "pa", "pb"]
 
     def run(batches):
@@ -277,14 +279,14 @@ def _stream_block_pairs(k: int, min_overlap: int):
                 if current is None or current.key != key:
                     if current is not None:
                         yield current.top_k(k, min_overlap)
-                    current = _BlockPair(key, int(chunk["n_l"].iat[0]), int(chunk["n_r"].iat[0]))
+                    current = BlockPair(key, int(chunk["n_l"].iat[0]), int(chunk["n_r"].iat[0]))
                 current.add(chunk)
         if pending is not None and len(pending):
             for key, chunk in pending.groupby(group_cols, sort=False):
                 if current is None or current.key != key:
                     if current is not None:
                         yield current.top_k(k, min_overlap)
-                    current = _BlockPair(key, int(chunk["n_l"].iat[0]), int(chunk["n_r"].iat[0]))
+                    current = BlockPair(key, int(chunk["n_l"].iat[0]), int(chunk["n_r"].iat[0]))
                 current.add(chunk)
         if current is not None:
             yield current.top_k(k, min_overlap)

@@ -255,3 +255,17 @@ def latent_factor_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     from ratescope.operators.factors import recommend_unseen
 
     return recommend_unseen(prepared(spark, data_dir), _targets(spark, data_dir), REPORT_SIZE)
+
+
+# --- evaluation ---------------------------------------------------------------
+
+def recommendation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage, RMSE and MAE of user-based, item-based and factor predictions
+    of each user's most recent prepared rating, held out from training."""
+    from ratescope.operators.evaluation import holdout_errors
+
+    reviews = _reviews(spark, data_dir)
+    prepared_ratings = materialize(
+        R.prepare_ratings(reviews), run_folder(spark, "recommendation_holdout_error/prepared_ratings")
+    )
+    return holdout_errors(prepared_ratings, R.latest_rating(reviews, keep_date=True))
