@@ -120,13 +120,16 @@ def _matching_plan(terms: DataFrame) -> tuple[DataFrame, int, int, list[str] | N
     return keyed, key_len, max_words, leads
 
 
-def match_terms(docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive") -> DataFrame:
+def match_terms(
+    docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """``(review_id, business_id, term)`` for every term a review mentions,
     once per review.
 
     ``case_mode='insensitive'`` lower-cases words and terms.
     ``case_mode='mixed'`` lets prefix terms ignore case but makes whole-word
-    terms match only with the same case.
+    terms match only with the same case.  Columns named in ``carry`` are
+    kept next to the review ids.
     """
     if case_mode not in ("insensitive", "mixed"):
         raise ValueError(f"unknown case_mode {case_mode!r}")
@@ -134,6 +137,7 @@ def match_terms(docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive
     tokenized = spread(docs).select(
         "review_id",
         "business_id",
+        *carry,
         words(F.col("text"), lower=(case_mode == "insensitive")).alias("toks"),
     )
     toks = F.col("toks")
@@ -141,7 +145,7 @@ def match_terms(docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive
     # Words never contain spaces, so a gram's word count is its spaces plus one.
     n_words = F.char_length("gram") - F.char_length(F.replace(F.col("gram"), F.lit(" "), F.lit(""))) + 1
     exploded = (
-        tokenized.select("review_id", "business_id", F.explode(grams).alias("gram"))
+        tokenized.select("review_id", "business_id", *carry, F.explode(grams).alias("gram"))
         .withColumn("n", n_words)
         .withColumn("probe", F.expr(f"substring(lower(gram), 1, {key_len})"))
     )
@@ -158,7 +162,7 @@ def match_terms(docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive
     matched = exploded.join(
         keyed, (exploded["probe"] == keyed["probe"]) & (exploded["n"] == keyed["n_words"])
     ).where(cond)
-    return matched.select("review_id", "business_id", "term").distinct()
+    return matched.select("review_id", "business_id", *carry, "term").distinct()
 
 
 def docs_per_group(reviews: DataFrame, businesses: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -210,6 +214,44 @@ def term_usage(
     )
 
 
+def review_week(date: F.Column) -> F.Column:
+    """Sunday starting the week of a ``yyyy-MM-dd HH:mm:ss`` date string
+    (null when the string is not such a date); hospital reports use the
+    same Sunday-based weeks."""
+    day = F.to_date(F.try_to_timestamp(date, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.date_sub(F.next_day(day, "Sun"), 7)
+
+
+def weekly_term_usage(
+    reviews: DataFrame, businesses: DataFrame, lexicon: DataFrame, min_chars: int = MIN_CHARS
+) -> DataFrame:
+    """``postal_code, week, term, n_hits, n_docs, usage`` per postal code and
+    review week, for codes and weeks with at least one hit."""
+    terms = prepare_lexicon(lexicon)
+    docs = (
+        reviews.where(
+            F.col("text").isNotNull()
+            & (F.char_length("text") >= min_chars)
+            & F.col("review_id").isNotNull()
+        )
+        .select("review_id", "business_id", "text", review_week(F.col("date")).alias("week"))
+        .where(F.col("week").isNotNull())
+    )
+    pl = places(businesses)
+    hits = match_terms(docs, terms, carry=("week",)).join(pl, "business_id")
+    n_hits = hits.groupBy("postal_code", "week", "term").agg(F.count(F.lit(1)).alias("n_hits"))
+    n_docs = (
+        docs.select("review_id", "business_id", "week")
+        .distinct()
+        .join(pl, "business_id")
+        .groupBy("postal_code", "week")
+        .agg(F.count(F.lit(1)).alias("n_docs"))
+    )
+    return n_hits.join(n_docs, ["postal_code", "week"]).select(
+        "postal_code", "week", "term", "n_hits", "n_docs", (F.col("n_hits") / F.col("n_docs")).alias("usage")
+    )
+
+
 def top_terms_per_group(usage: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     """The ``k`` terms with most hits per postal code, ties by term."""
     return first_n_per_key(

@@ -330,6 +330,22 @@ WHERE rnk <= 5"""
 
 TOP_TERMS_BY_ZIP = _top5()
 TARGET_ZIP_TOP_TERMS = _top5("postal_code IN (SELECT postal_code FROM target_zips)")
+_WEEKLY_DOCS = """qual AS (
+  SELECT DISTINCT review_id, business_id, text,
+         CAST(try_strptime(date, '%Y-%m-%d %H:%M:%S') AS DATE) AS day FROM reviews
+  WHERE text IS NOT NULL AND length(text) >= 256 AND review_id IS NOT NULL),
+docs AS (
+  SELECT q.review_id, q.business_id, b.postal_code || chr(31) || CAST(q.day - CAST(dayofweek(q.day) AS INTEGER) AS VARCHAR) AS postal_code, q.text
+  FROM qual q JOIN businesses b ON b.business_id = q.business_id
+  WHERE b.postal_code IS NOT NULL AND q.day IS NOT NULL),
+ndocs AS (SELECT postal_code, count(*) AS n_docs FROM docs GROUP BY postal_code)"""
+# Weekly usage reuses the per-code matching with the code and week joined into one key.
+WEEKLY_TERM_USAGE_BY_ZIP = f"""WITH {_TERMS}, {_WEEKLY_DOCS}""" + _matches(True, False) + """
+SELECT split_part(postal_code, chr(31), 1) AS postal_code,
+       CAST(split_part(postal_code, chr(31), 2) AS DATE) AS week,
+       term, n_hits, n_docs, usage
+FROM usage"""
+
 TERM_USAGE_OVERALL = f"""{_USAGE},
 total AS (SELECT count(*) AS n_docs FROM docs),
 hits AS (SELECT term, count(*) AS n_hits FROM matches GROUP BY term)

@@ -52,6 +52,12 @@ def term_usage_by_zip(spark: SparkSession, data_dir: str, out_root: str | None =
     return materialize(usage_by_zip(spark, data_dir), run_folder(spark, "term_usage_by_zip", out_root))
 
 
+def weekly_term_usage_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of long reviews mentioning each term, per postal code and
+    Sunday-based review week (the weeks of the hospital reports)."""
+    return L.weekly_term_usage(*_inputs(spark, data_dir))
+
+
 def top_terms_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used terms of every postal code."""
     return L.top_terms_per_group(usage_by_zip(spark, data_dir))

@@ -58,6 +58,7 @@ CASES = [
     ("review_term_matches", text_study.review_term_matches, sql.REVIEW_TERM_MATCHES),
     ("reviews_per_zip", text_study.reviews_per_zip, sql.REVIEWS_PER_ZIP),
     ("term_usage_by_zip", text_study.term_usage_by_zip, sql.TERM_USAGE_BY_ZIP),
+    ("weekly_term_usage_by_zip", text_study.weekly_term_usage_by_zip, sql.WEEKLY_TERM_USAGE_BY_ZIP),
     ("top_terms_by_zip", text_study.top_terms_by_zip, sql.TOP_TERMS_BY_ZIP),
     ("target_zip_top_terms", text_study.target_zip_top_terms, sql.TARGET_ZIP_TOP_TERMS),
     ("term_usage_executed_case", text_study.term_usage_executed_case, sql.TERM_USAGE_EXECUTED_CASE),
