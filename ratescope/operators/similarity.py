@@ -11,10 +11,12 @@ only multiplies its raters by the number of anchors that rated it.
 
 *All-pairs* similarity (every user against every user) would make the same
 self-join emit every pair of raters of a hot item as shuffled rows.
-Instead :func:`all_pairs_top_k` splits the rows into hash blocks and sends
-each pair of blocks to one task, which accumulates the dot products with
-NumPy and keeps only each row's top ``k`` before anything is shuffled.
-Work per task is bounded by the block size, whatever the skew of the data.
+Instead :func:`all_pairs_top_k` splits the rows into hash blocks; the
+entries of each pair of blocks are brought together sorted by column, and a
+streaming NumPy kernel (``mapInPandas``) accumulates the pair's dot
+products one column at a time and keeps only each row's top ``k`` before
+anything is shuffled.  Memory per task is bounded by the block size and one
+column, whatever the skew of the data.
 """
 
 from __future__ import annotations
@@ -361,12 +363,12 @@ def all_pairs_top_k(
 ) -> DataFrame:
     """Top-``k`` cosine neighbours of every ``row`` among all other rows.
 
-    Rows are centred on their own mean and hashed into ``B`` blocks; every
-    block pair ``(a, b)`` with ``a <= b`` is one task holding block ``a``
-    as the left side and block ``b`` as the right side.  Each row's entries
-    are therefore replicated ``B + 1`` times, and no pair of rows is ever a
-    shuffled row.  Each task keeps every row's top ``k``; a final window
-    keeps the global top ``k``.
+    Rows are centred on their own mean and hashed into ``B`` blocks; for
+    every block pair ``(a, b)`` with ``a <= b`` block ``a`` is the left side
+    and block ``b`` the right side of one streaming accumulator.  Each row's
+    entries are therefore replicated ``B + 1`` times, and no pair of rows is
+    ever a shuffled row.  Each accumulator keeps every row's top ``k``; a
+    final window keeps the global top ``k``.
 
     Output: ``row, rank, neighbor_id, sim``.
     """
