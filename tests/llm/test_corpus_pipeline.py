@@ -1,4 +1,5 @@
 import corpus_pipeline
+from pyspark.sql import functions as F
 from texts import ODD_TEXTS, prose, table
 
 
@@ -14,7 +15,7 @@ def test_stages_on_planted_cases(spark, scratch_dir):
         *ODD_TEXTS,
     ]
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
-    docs = table(spark, texts).withColumn("n_chars", table(spark, texts).shard)
+    docs = table(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
     want = set(range(20)) | {22, 23, 33}
     kept = []
     for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
