@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratescope.llm import decontamination, languages, near_duplicates, packing, quality, repeated_passages, secrets, sharding, token_counts, web_archive
-from ratescope.workspace import run_folder
+from ratescope.workspace import materialize, run_folder
 
 #: Rows in an Arrow batch.  Texts can be very long, and a task holds a batch or two.
 BATCH_ROWS = 1000
@@ -72,7 +72,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document length in tokens: documents and tokens that lie within that context limit."""
-    return token_counts.context_limits(token_counts.length_histogram(table(spark, data_dir, "documents"), tokenizer_file()))
+    histogram = token_counts.length_histogram(table(spark, data_dir, "documents"), tokenizer_file())
+    return token_counts.context_limits(materialize(histogram, run_folder(spark, "token_lengths")))
 
 
 def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
