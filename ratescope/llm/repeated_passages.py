@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,15 +214,14 @@ def _search(window: int, shard_words: int):
 
 def _remove(texts: pa.Array, passages: pa.Array) -> pa.Array:
     words = Words(texts)
-    gone = np.zeros(len(words), dtype=bool)
-    for d, own in enumerate(passages.to_pylist()):
-        if own:
-            start, length, content = (np.array([p[k] for p in own], np.int64) for k in ("start", "length", "content"))
-            fits = start + length <= words.counts[d]
-            start, length, content = start[fits] + words.first[d], length[fits], content[fits]
-            same = slice_hashes(words.hashes, start, start + length).view(np.int64) == content
-            n, first = words.counts[d], words.first[d]
-            gone[first : first + n] = covered(n, start[same] - first, length[same])
+    if isinstance(passages, pa.ChunkedArray):
+        passages = passages.combine_chunks()
+    doc = np.repeat(np.arange(len(passages)), pc.fill_null(pc.list_value_length(passages), 0).to_numpy())
+    start, length, content = (c.to_numpy().astype(np.int64) for c in passages.flatten().flatten())
+    fits = start + length <= words.counts[doc]
+    start, length, content = start[fits] + words.first[doc[fits]], length[fits], content[fits]
+    same = slice_hashes(words.hashes, start, start + length).view(np.int64) == content
+    gone = covered(len(words), start[same], length[same])
     return pa.StructArray.from_arrays(
         [pa.array(words.counts.astype(np.int64)), pa.array(words.per_doc(gone)), words.joined(~gone)], ["n_words", "n_removed", "text"]
     )
