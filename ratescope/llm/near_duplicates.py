@@ -33,6 +33,7 @@ COORDINATES, BAND = 128, 4
 #: Two signatures differ from the true similarity by over this with a probability of about 1 in 2000.
 MARGIN = 0.12
 #: Keys of up to so many documents have all of these compared, where that can still join classes.
+#: The documents of larger ones are dealt anew by wide keys.
 SMALL = 64
 
 
@@ -84,26 +85,23 @@ def dart_signatures(elements: np.ndarray, doc: np.ndarray, docs: int, size: int
     return found.reshape(docs, size)
 
 
-def band_keys(signatures: np.ndarray, band: int = BAND) -> np.ndarray:
-    """Join keys: one for every band, and one for every two neighbouring bands.
-
-    The wider keys pair documents that are closer to each other than to the
-    first document of a large band.
-    """
+def band_keys(signatures: np.ndarray, band: int = BAND) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys: one for every band, and a wide one for every two neighbouring bands."""
     docs, size = signatures.shape
     parts = mix(signatures).reshape(docs, size // band, band)
     single = mix((parts * powers(0xA24BAED4963EE407, band)).sum(axis=2) + np.arange(size // band, dtype=U64))
-    return np.hstack((single, mix(single * U64(3) + np.roll(single, -1, axis=1))))
+    return single, mix(single * U64(3) + np.roll(single, -1, axis=1))
 
 
 def sign_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id``, ``text_key``, ``node`` (equal for equal weighted sets), ``keys`` and ``sketch`` of every row."""
+    """``doc_id``, ``text_key``, ``node`` (equal for equal weighted sets), ``keys``, ``wide_keys`` and ``sketch`` of every row."""
     schema = T.StructType(
         [
             T.StructField("doc_id", docs.schema[doc_id].dataType),
             T.StructField("text_key", T.LongType()),
             T.StructField("node", T.LongType()),
             T.StructField("keys", T.ArrayType(T.LongType())),
+            T.StructField("wide_keys", T.ArrayType(T.LongType())),
             T.StructField("sketch", T.BinaryType()),
         ]
     )
@@ -116,12 +114,12 @@ def sign_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             node = np.zeros(len(worded), dtype=U64)
             np.add.at(node, doc, mix(elements))
             node = np.where(worded, mix(node), b.column(1).to_numpy().view(U64)).view(np.int64)
-            keys = band_keys(signatures)[worded].view(np.int64)
-            ends = np.concatenate(([0], np.cumsum(worded) * keys.shape[1])).astype(np.int32)
+            keys = [k[worded] for k in band_keys(signatures)]
+            ends = np.concatenate(([0], np.cumsum(worded) * keys[0].shape[1])).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, pa.array(k.ravel().view(np.int64))) for k in keys]
             sketch = [row.tobytes() for row in (signatures & U64(0xFFFF)).astype("<u2")]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(node), pa.ListArray.from_arrays(ends, pa.array(keys.ravel())), pa.array(sketch, pa.binary())],
-                schema.names,
+                [b.column(0), b.column(1), pa.array(node), *lists, pa.array(sketch, pa.binary())], schema.names
             )
 
     return docs.select(doc_id, F.xxhash64(text), text).mapInArrow(sign, schema)
@@ -149,24 +147,31 @@ def weighted_jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def shared_keys(signed: DataFrame) -> DataFrame:
+def shared_keys(signed: DataFrame, keys: str) -> DataFrame:
     """``key``, ``node`` and the key's ``first`` node, for all keys of at least two nodes."""
-    keys = signed.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return keys.join(shared.select("key", "first"), "key").distinct()
+    dealt = signed.select("node", F.explode(keys).alias("key"))
+    shared = dealt.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    # A merge join, since shared keys grow with the documents and are never small for long.
+    return dealt.join(shared.select("key", "first").hint("merge"), "key").distinct()
 
 
-def pairs_between_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a key but not a class yet, for keys of up to ``SMALL`` nodes.
+def pairs_with_first(members: DataFrame) -> DataFrame:
+    """Every node with the first node of each of its keys."""
+    return members.where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
 
-    Two documents can be alike though neither is like the first document of
-    their bands.  Keys of more nodes are left to their wider keys.
-    """
+
+def place(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of keys whose nodes are in several classes: ``key``, ``node``, ``root`` and the key's ``nodes``."""
     placed = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("nodes"))
-    placed = placed.join(mixed.where((F.col("low") < F.col("high")) & (F.col("nodes") <= SMALL)).select("key"), "key")
-    other = placed.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-    return placed.join(other, "key").where("node > b AND root != other").select(F.col("node").alias("a"), "b").distinct()
+    return placed.join(mixed.where("low < high").select("key", "nodes"), "key")
+
+
+def pairs_between_classes(placed: DataFrame) -> DataFrame:
+    """All pairs that share a key of up to ``SMALL`` nodes, but not a class."""
+    small = placed.where(F.col("nodes") <= SMALL)
+    other = small.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
+    return small.join(other, "key").where("node > b AND root != other").select(F.col("node").alias("a"), "b").distinct()
 
 
 def near_duplicate_classes(
@@ -189,7 +194,7 @@ def near_duplicate_classes(
     """
     folder = work_dir or run_folder(docs.sparkSession, "near_duplicates")
     signed = materialize(sign_documents(docs, doc_id, text), f"{folder}/signed")
-    members = materialize(shared_keys(signed), f"{folder}/members")
+    members = materialize(shared_keys(signed, "keys"), f"{folder}/members")
     nodes = members.select("node").distinct()
     sides = signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min_by(F.struct("sketch", "text_key"), "text_key").alias("s"))
     sides = materialize(sides.select("node", "s.*"), f"{folder}/sides")
@@ -203,9 +208,14 @@ def near_duplicate_classes(
 
     # Signatures settle clear cases; the texts themselves are compared for the others.
     sure = F.col("agreement") >= similarity + MARGIN
-    to_first = judge(members.where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "to_first")
+    to_first = judge(pairs_with_first(members), "to_first")
     roots = connect(to_first.where(sure).select("a", "b"), f"{folder}/sure")
-    between = judge(pairs_between_classes(members, roots), "between")
+    # Two documents can be alike though neither is like the first of their bands.
+    placed = materialize(place(members, roots), f"{folder}/placed")
+    crowded = placed.where(F.col("nodes") > SMALL).select("node").distinct()
+    wide = materialize(shared_keys(signed.join(crowded, "node", "left_semi"), "wide_keys"), f"{folder}/wide")
+    between = pairs_between_classes(placed).union(pairs_between_classes(place(wide, roots))).union(pairs_with_first(wide))
+    between = judge(between.distinct(), "between")
 
     # Only pairs between different classes can still matter.
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
