@@ -9,21 +9,26 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable
 
-import numpy as np
-
 #: Words of these letters are one pre-token and stay as they are under NFC and lower-casing.
 _LETTERS = re.compile("[a-zà-öø-ÿ]+").fullmatch
+#: Parts of these characters split into runs of letters, single digits and runs of signs.
+_PLAIN = re.compile(r"[!-&(-;=-~à-öø-ÿ]+").fullmatch
+_RUNS = re.compile(r"[a-zà-öø-ÿ]+|[0-9]|[^0-9a-zà-öø-ÿ]+").findall
+#: The split rule for which this holds: contractions, letters, digits, other signs.
+_KNOWN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordIds(dict):
-    """From a part of a text without spaces to its ids as little-endian 32-bit integers."""
+    """From a part of a text without spaces to its ids as 32-bit integers in the machine's (little-endian) order."""
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.most = most
         self.by_letter = self._by_letter()
         self[""] = b""
@@ -35,7 +40,7 @@ class WordIds(dict):
         splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
         if steps != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
             raise ValueError("This tokenizer may join characters across spaces; texts can't be encoded part by part.")
-        if r"[\p{L}]+" not in splits[0]["pattern"].get("Regex", "").split("|"):
+        if splits[0]["pattern"].get("Regex") != _KNOWN_SPLIT:
             return None
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -44,15 +49,14 @@ class WordIds(dict):
 
     def __missing__(self, part: str) -> bytes:
         plain = part.lower()
-        if self.by_letter is not None and _LETTERS(plain):
-            if not plain.isascii():
-                plain = plain.translate(self.by_letter)
-            ids = [t.id for t in self.tokenizer.model.tokenize(plain)]
-        elif self.by_letter is not None and part[-1] in ".," and _LETTERS(plain[:-1]):
-            return self._keep(part, self[part[:-1]] + self[part[-1]])
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return self._keep(part, np.array(ids, "<u4").tobytes())
+        if self.by_letter is not None:
+            if _LETTERS(plain):
+                if not plain.isascii():
+                    plain = plain.translate(self.by_letter)
+                return self._keep(part, array("I", [t.id for t in self.model.tokenize(plain)]).tobytes())
+            if _PLAIN(plain) and len(runs := _RUNS(plain)) > 1:
+                return self._keep(part, b"".join([self[r] for r in runs]))
+        return self._keep(part, array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
 
     def _keep(self, part: str, ids: bytes) -> bytes:
         if len(self) >= self.most:
