@@ -155,23 +155,21 @@ def shared_keys(signed: DataFrame, keys: str) -> DataFrame:
     return dealt.join(shared.select("key", "first").hint("merge"), "key").distinct()
 
 
-def pairs_with_first(members: DataFrame) -> DataFrame:
-    """Every node with the first node of each of its keys."""
-    return members.where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-
-
 def place(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of keys whose nodes are in several classes: ``key``, ``node``, ``root`` and the key's ``nodes``."""
-    placed = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    """The members of keys whose nodes are in several classes, with their ``root`` and the key's number of ``nodes``."""
+    placed = members.join(roots, "node", "left").select("key", "node", "first", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("nodes"))
     return placed.join(mixed.where("low < high").select("key", "nodes"), "key")
 
 
 def pairs_between_classes(placed: DataFrame) -> DataFrame:
-    """All pairs that share a key of up to ``SMALL`` nodes, but not a class."""
-    small = placed.where(F.col("nodes") <= SMALL)
-    other = small.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-    return small.join(other, "key").where("node > b AND root != other").select(F.col("node").alias("a"), "b").distinct()
+    """Pairs that share a key, but not a class: all of a key of up to ``SMALL`` nodes, those with the first of a larger one."""
+    other = placed.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
+    few = F.col("nodes") <= SMALL
+    small = placed.where(few).join(other, "key").where("node > b AND root != other")
+    first = other.withColumnRenamed("b", "first")
+    large = placed.where(~few).join(first, ["key", "first"]).where("root != other").withColumnRenamed("first", "b")
+    return small.select(F.col("node").alias("a"), "b").union(large.select(F.col("node").alias("a"), "b")).distinct()
 
 
 def near_duplicate_classes(
@@ -200,36 +198,32 @@ def near_duplicate_classes(
     sides = materialize(sides.select("node", "s.*"), f"{folder}/sides")
     side = lambda name: sides.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("text_key").alias(f"text_key_{name}"))
 
-    def judge(pairs: DataFrame, name: str) -> DataFrame:
-        """Pairs that may be similar enough, with the agreement of their signatures."""
+    def link(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are similar.  Signatures settle clear cases; the texts themselves are compared for the others."""
         both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("agreement", _agreement("sketch_a", "sketch_b"))
         likely = both.where(F.col("agreement") >= similarity - MARGIN)
-        return materialize(likely.select("a", "b", "text_key_a", "text_key_b", "agreement"), f"{folder}/{name}")
-
-    # Signatures settle clear cases; the texts themselves are compared for the others.
-    sure = F.col("agreement") >= similarity + MARGIN
-    to_first = judge(pairs_with_first(members), "to_first")
-    roots = connect(to_first.where(sure).select("a", "b"), f"{folder}/sure")
-    # Two documents can be alike though neither is like the first of their bands.
+        likely = materialize(likely.select("a", "b", "text_key_a", "text_key_b", "agreement"), f"{folder}/{name}/likely")
+        sure = F.col("agreement") >= similarity + MARGIN
+        unclear = likely.where(~sure)
+        wanted = unclear.select(F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct()
+        texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(wanted, "text_key", "left_semi")
+        texts = materialize(texts.dropDuplicates(["text_key"]), f"{folder}/{name}/texts")
+        body = lambda x: texts.select(F.col("text_key").alias(f"text_key_{x}"), F.col("text").alias(f"text_{x}"))
+        close = unclear.join(body("a"), "text_key_a").join(body("b"), "text_key_b").where(weighted_jaccard("text_a", "text_b") >= similarity)
+        return likely.where(sure).select("a", "b").union(close.select("a", "b"))
+
+    # Most copies are like the first document of one of their bands, which settles them with one pair each.
+    lowest = members.groupBy("node").agg(F.min("first").alias("b")).where("node > b").withColumnRenamed("node", "a")
+    roots = connect(link(lowest, "lowest"), f"{folder}/classes")
+    # Two documents can be alike though neither is like that one.
     placed = materialize(place(members, roots), f"{folder}/placed")
     crowded = placed.where(F.col("nodes") > SMALL).select("node").distinct()
     wide = materialize(shared_keys(signed.join(crowded, "node", "left_semi"), "wide_keys"), f"{folder}/wide")
-    between = pairs_between_classes(placed).union(pairs_between_classes(place(wide, roots))).union(pairs_with_first(wide))
-    between = judge(between.distinct(), "between")
-
-    # Only pairs between different classes can still matter.
+    between = pairs_between_classes(placed).union(pairs_between_classes(place(wide, roots))).distinct()
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-    open_pairs = to_first.where(~sure).union(between).distinct().join(root("a"), "a", "left").join(root("b"), "b", "left")
-    open_pairs = open_pairs.withColumns({f"root_{x}": F.coalesce(f"root_{x}", x) for x in "ab"}).where("root_a != root_b")
-    open_pairs = materialize(open_pairs.select("text_key_a", "text_key_b", "root_a", "root_b", sure.alias("sure")), f"{folder}/open_pairs")
-    unclear = open_pairs.where("NOT sure")
-    wanted = unclear.select(F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct()
-    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(wanted, "text_key", "left_semi")
-    texts = materialize(texts.dropDuplicates(["text_key"]), f"{folder}/texts")
-    body = lambda name: texts.select(F.col("text_key").alias(f"text_key_{name}"), F.col("text").alias(f"text_{name}"))
-    close = unclear.join(body("a"), "text_key_a").join(body("b"), "text_key_b").where(weighted_jaccard("text_a", "text_b") >= similarity)
-    links = close.select("root_a", "root_b").union(open_pairs.where("sure").select("root_a", "root_b"))
-    merged = connect(links.toDF("a", "b"), f"{folder}/merged")
+    links = link(between, "between").join(root("a"), "a", "left").join(root("b"), "b", "left")
+    links = links.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+    merged = connect(links, f"{folder}/merged")
 
     rows = signed.select("doc_id", "text_key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rows = rows.join(merged.select(F.col("node").alias("root"), F.col("root").alias("merged")), "root", "left")
