@@ -30,6 +30,8 @@ from ratescope.workspace import materialize, run_folder
 SHINGLE = 5
 SIMILARITY = 0.8
 COORDINATES, BAND = 128, 4
+#: Rounds in which each document is compared with one other of its bands.
+TRIES = 3
 #: Two signatures differ from the true similarity by over this with a probability of about 1 in 2000.
 MARGIN = 0.12
 #: Keys of up to so many documents have all of these compared, where that can still join classes.
@@ -159,17 +161,18 @@ def place(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of keys whose nodes are in several classes, with their ``root`` and the key's number of ``nodes``."""
     placed = members.join(roots, "node", "left").select("key", "node", "first", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("nodes"))
-    return placed.join(mixed.where("low < high").select("key", "nodes"), "key")
+    mixed = placed.join(mixed.where("low < high").select("key", "nodes"), "key")
+    firsts = mixed.where("node = first").select("key", F.col("root").alias("first_root"))
+    return mixed.join(firsts, "key")
 
 
 def pairs_between_classes(placed: DataFrame) -> DataFrame:
     """Pairs that share a key, but not a class: all of a key of up to ``SMALL`` nodes, those with the first of a larger one."""
-    other = placed.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
     few = F.col("nodes") <= SMALL
-    small = placed.where(few).join(other, "key").where("node > b AND root != other")
-    first = other.withColumnRenamed("b", "first")
-    large = placed.where(~few).join(first, ["key", "first"]).where("root != other").withColumnRenamed("first", "b")
-    return small.select(F.col("node").alias("a"), "b").union(large.select(F.col("node").alias("a"), "b")).distinct()
+    other = placed.where(few).select("key", F.col("node").alias("b"), F.col("root").alias("other"))
+    small = placed.where(few).join(other, "key").where("node > b AND root != other").select(F.col("node").alias("a"), "b")
+    large = placed.where(~few).where("root != first_root").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    return small.union(large).distinct()
 
 
 def near_duplicate_classes(
@@ -206,17 +209,23 @@ def near_duplicate_classes(
         sure = F.col("agreement") >= similarity + MARGIN
         unclear = likely.where(~sure)
         wanted = unclear.select(F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct()
-        texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(wanted, "text_key", "left_semi")
+        texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(wanted.hint("merge"), "text_key", "left_semi")
         texts = materialize(texts.dropDuplicates(["text_key"]), f"{folder}/{name}/texts")
         body = lambda x: texts.select(F.col("text_key").alias(f"text_key_{x}"), F.col("text").alias(f"text_{x}"))
         close = unclear.join(body("a"), "text_key_a").join(body("b"), "text_key_b").where(weighted_jaccard("text_a", "text_b") >= similarity)
         return likely.where(sure).select("a", "b").union(close.select("a", "b"))
 
-    # Most copies are like the first document of one of their bands, which settles them with one pair each.
-    lowest = members.groupBy("node").agg(F.min("first").alias("b")).where("node > b").withColumnRenamed("node", "a")
-    roots = connect(link(lowest, "lowest"), f"{folder}/classes")
-    # Two documents can be alike though neither is like that one.
-    placed = materialize(place(members, roots), f"{folder}/placed")
+    # Most copies are like the first document of one of their bands.  One pair a document is tried at a time,
+    # so that only documents that are still apart from their bands meet all of these.
+    edges, placed = None, members.withColumns({"root": F.col("node"), "first_root": F.col("first")})
+    for i in range(TRIES):
+        tried = placed.where("root != first_root").groupBy("node").agg(F.min_by("first", F.xxhash64("first", F.lit(i))).alias("b"))
+        found = link(tried.withColumnRenamed("node", "a"), f"try-{i}")
+        edges = found if edges is None else edges.union(found)
+        roots = connect(edges, f"{folder}/classes-{i}")
+        edges = roots.toDF("a", "b")
+        placed = materialize(place(members, roots), f"{folder}/placed-{i}")
+    # Two documents can be alike though neither is like the first.
     crowded = placed.where(F.col("nodes") > SMALL).select("node").distinct()
     wide = materialize(shared_keys(signed.join(crowded, "node", "left_semi"), "wide_keys"), f"{folder}/wide")
     between = pairs_between_classes(placed).union(pairs_between_classes(place(wide, roots))).distinct()
