@@ -15,8 +15,9 @@ WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 def words(text: Column, lower: bool = True) -> Column:
     """Array of the words of ``text`` in order (lower-cased by default)."""
-    src = F.lower(text) if lower else text
-    return F.regexp_extract_all(src, F.lit(WORD_PATTERN), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))
+    # Split first: lower-casing can add a combining mark, which would end a word.
+    return F.transform(found, F.lower) if lower else found
 
 
 def ngrams(tokens: Column, n: int, leads: list[str] | None = None) -> Column:

@@ -389,6 +389,35 @@ def all_pairs_top_k(
     return top_k_neighbors(candidates.withColumnRenamed("row_id", row), key=row, k=k)
 
 
+def _signatures(scaled: DataFrame, tables: int, bits: int) -> DataFrame:
+    """``row_id, t, sig``: the ``bits``-bit SimHash signature of every row in every table."""
+    planes = tables * bits
+    sign = F.when(F.pmod(F.xxhash64("col_id", "h"), F.lit(2)) == 0, 1.0).otherwise(-1.0)
+    proj = (
+        scaled.select("row_id", "col_id", "cs", F.explode(F.sequence(F.lit(0), F.lit(planes - 1))).alias("h"))
+        .groupBy("row_id", "h")
+        .agg(F.sum(F.col("cs") * sign).alias("p"))
+    )
+    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(h % {bits} AS INT))")
+    return proj.groupBy("row_id", F.floor(F.col("h") / bits).cast("int").alias("t")).agg(
+        F.sum(F.when(F.col("p") > 0, bit).otherwise(F.lit(0).cast("long"))).alias("sig")
+    )
+
+
+def _tables_needed(signatures: DataFrame, nearest: DataFrame, recall: float) -> int | None:
+    """How many tables bring the share of ``nearest`` pairs that meet in a bucket to ``recall``; None if all don't."""
+    a = signatures.select(F.col("row_id").alias("anchor"), "t", "sig")
+    b = signatures.select(F.col("row_id").alias("cand"), "t", "sig")
+    met = nearest.join(a, "anchor").join(b, ["cand", "t", "sig"]).groupBy("anchor", "cand").agg(F.min("t").alias("t"))
+    counts = {r["t"]: r["count"] for r in met.groupBy("t").count().collect()}
+    wanted, found = recall * nearest.count(), 0
+    for t in sorted(counts):
+        found += counts[t]
+        if found >= wanted:
+            return t + 1
+    return None
+
+
 def approx_top_k(
     ratings: DataFrame,
     row: str,
@@ -396,19 +425,23 @@ def approx_top_k(
     k: int = DEFAULT_K,
     min_overlap: int = 1,
     rows_per_block: int = 2048,
-    n_tables: int = 4,
+    recall: float = 0.95,
+    most_tables: int = 24,
+    sample_rows: int = 300,
 ) -> DataFrame:
     """Approximate top-``k`` cosine neighbours of every row, exact sims.
 
     Random-hyperplane (SimHash) signatures put rows with similar centred
-    vectors in the same bucket with high probability.  ``n_tables``
-    independent signatures of ``r`` bits are drawn, with ``r`` chosen so
-    that a bucket holds about ``rows_per_block`` rows; rows are compared
-    only within shared buckets (a large bucket is split into sub-blocks,
-    all of whose pairs are still compared).  Each hyperplane is a hash of
-    (plane, column id), so no random matrix is stored or broadcast.  Every
-    returned pair qualifies and carries its exact similarity; pairs that
-    never share a bucket are missed.
+    vectors in the same bucket with high probability, and rows are compared
+    only within shared buckets (a large bucket is split into sub-blocks, all
+    of whose pairs are still compared).  Signatures start with as many bits
+    as give buckets of about ``rows_per_block`` rows.  The exact neighbours
+    of about ``sample_rows`` rows then tell how many independent tables find
+    the share ``recall`` of them; if ``most_tables`` don't, signatures get
+    shorter, down to a single bucket, where the result is exact.  Each
+    hyperplane is a hash of (plane, column id), so no random matrix is
+    stored or broadcast.  Every returned pair qualifies and carries its exact
+    similarity.
 
     Output: ``row, neighbor_id, sim`` with at most ``k`` rows per ``row``.
     """
@@ -416,23 +449,19 @@ def approx_top_k(
     rows = scaled.select("row_id").distinct()
     n_rows = rows.count()
     bits = max(0, int(round(math.log2(max(n_rows / max(rows_per_block, 1), 1.0)))))
-    tables = n_tables if bits > 0 else 1
-    if bits == 0:
-        sig = rows.select("row_id", F.lit(0).alias("t"), F.lit(0).cast("long").alias("sig"))
-    else:
-        planes = tables * bits
-        sign = F.when(F.pmod(F.xxhash64("col_id", "h"), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-        proj = (
-            scaled.select("row_id", "col_id", "cs", F.explode(F.sequence(F.lit(0), F.lit(planes - 1))).alias("h"))
-            .groupBy("row_id", "h")
-            .agg(F.sum(F.col("cs") * sign).alias("p"))
-        )
-        sig = proj.groupBy("row_id", (F.col("h") / bits).cast("int").alias("t")).agg(
-            F.sum(
-                F.when(F.col("p") > 0, F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(h % {bits} AS INT))"))
-                .otherwise(F.lit(0).cast("long"))
-            ).alias("sig")
-        )
+    sig = rows.select("row_id", F.lit(0).alias("t"), F.lit(0).cast("long").alias("sig"))
+    if bits:
+        step = max(1, n_rows // sample_rows)
+        anchors = rows.where(F.pmod(F.xxhash64("row_id"), F.lit(step)) == 0).select(F.col("row_id").alias(row))
+        exact = _with_sim(_anchored_pairs(ratings, row, col, anchors, with_sim=True), min_overlap)
+        nearest = top_k_neighbors(exact, "anchor", k, "cand").select("anchor", "cand").checkpoint()
+    while bits:
+        signed = _signatures(scaled, most_tables, bits).checkpoint()
+        tables = _tables_needed(signed, nearest, recall)
+        if tables:
+            sig = signed.where(F.col("t") < tables)
+            break
+        bits -= 1
     grp = (F.col("t").cast("long") * F.lit(1 << max(bits, 1)) + F.col("sig")).alias("grp")
     buckets = sig.select("row_id", "t", grp)
     sizes = buckets.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))

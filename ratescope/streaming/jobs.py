@@ -218,12 +218,16 @@ def merge_hospital_reports(
 ) -> DataFrame:
     """Clean each delivered batch of reports and merge it by (hospital,
     week) into the typed report table: present keys are replaced, new keys
-    inserted."""
+    inserted.  Rejected rows of all batches are kept with their reason in the
+    versioned table ``rejected_reports`` beside it."""
     table = VersionedTable(spark, f"{work_dir}/hospital_reports")
+    quarantine = VersionedTable(spark, f"{work_dir}/rejected_reports")
     keys = ["hospital_pk", "collection_week"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned, _ = clean_reports(batch)
+        cleaned, rejected = clean_reports(batch)
+        before = quarantine.read(before=batch_id)
+        quarantine.commit(rejected if before is None else before.unionByName(rejected), batch_id)
         prev = table.read(before=batch_id)
         merged = cleaned if prev is None else prev.join(cleaned.select(*keys), keys, "left_anti").unionByName(cleaned)
         table.commit(merged, batch_id)

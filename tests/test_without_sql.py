@@ -90,14 +90,15 @@ def test_approx_neighbors_recall(spark, data_root):
     _check_approx(got, _exact_pairs(data_dir), _all_qualifying(data_dir), 0.9)
 
 
-def test_approx_neighbors_bucketed_pairs_are_exact(spark, data_root):
-    """Small buckets force the hashing path: every returned pair must still
-    qualify and carry its exact similarity."""
+@pytest.mark.parametrize("rows_per_block", [10, 40, 80])
+def test_approx_neighbors_keep_recall_in_small_buckets(spark, data_root, rows_per_block):
+    """Small buckets force long signatures: every returned pair must still
+    qualify and carry its exact similarity, and few may be missed."""
     data_dir = f"{data_root}/sf0.01"
     prepared = recommender.prepared(spark, data_dir)
-    got = S.approx_top_k(prepared, "user_id", "item_id", 50, min_overlap=2, rows_per_block=40).toPandas()
+    got = S.approx_top_k(prepared, "user_id", "item_id", 50, min_overlap=2, rows_per_block=rows_per_block).toPandas()
     assert len(got) > 0
-    _check_approx(got, _exact_pairs(data_dir), _all_qualifying(data_dir), 0.0)
+    _check_approx(got, _exact_pairs(data_dir), _all_qualifying(data_dir), 0.9)
 
 
 def test_blocked_all_pairs_independent_of_block_size(spark, data_root):
