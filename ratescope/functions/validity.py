@@ -72,3 +72,10 @@ def is_header_row(columns: Iterable[str]) -> Column:
     for c in columns:
         cond = cond & F.col(f"`{c}`").eqNullSafe(F.lit(c))
     return cond
+
+
+def plain_postal_code(code: Column) -> Column:
+    """The five digits of a postal code, alone or before a hyphen, without
+    white space around it; null for any other text."""
+    found = F.regexp_extract(code, r"(?sU)^\s*([0-9]{5})(?:\s*|-.*)$", 1)
+    return F.nullif(found, F.lit(""))

@@ -80,6 +80,39 @@ def term_correlation(aligned: DataFrame) -> DataFrame:
     return stats.select("term", "n", F.when(ok, r).alias("r"))
 
 
+def correlation_from_hits(hits: DataFrame, outcomes: DataFrame, terms: DataFrame, by: list[str]) -> DataFrame:
+    """Pearson's ``r`` per term where points without a hit count as usage 0.
+
+    ``outcomes`` has one ``outcome`` per ``point`` and group ``by`` (no
+    columns: one group); ``hits`` has the ``usage`` of a ``term`` at the
+    points where it occurs.  Zeros add nothing to the sums over usage, so no
+    row per term and point is built.  Every group gets every term: ``by,
+    term, n, r``, with ``n`` points; ``r`` is null when ``n < 3`` or either
+    series is constant to 12 decimals.
+    """
+    low, high = (F.round(f("outcome"), R_DECIMALS) for f in (F.min, F.max))
+    groups = outcomes.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("outcome").alias("mean"), F.var_pop("outcome").alias("vy"), (low == high).alias("flat_y")
+    ).where("n > 0")
+    sums = hits.join(outcomes, [*by, "point"]).groupBy(*by, "term").agg(
+        F.count(F.lit(1)).alias("n_hits"),
+        F.avg("usage").alias("mx"),
+        F.var_pop("usage").alias("vx"),
+        F.avg(F.col("usage") * F.col("outcome")).alias("mxy"),
+        F.round(F.min("usage"), R_DECIMALS).alias("low"),
+        F.round(F.max("usage"), R_DECIMALS).alias("high"),
+    )
+    full = grid_join(groups, terms.select("term"), 1).join(sums, [*by, "term"], "left")
+    # Variance over all points from that over the hits: within the hits, and between hits and zeros.
+    share = F.col("n_hits") / F.col("n")
+    vx = share * F.col("vx") + share * (1 - share) * F.col("mx") * F.col("mx")
+    covariance = share * (F.col("mxy") - F.col("mx") * F.col("mean"))
+    r = F.try_divide(covariance, F.sqrt(vx) * F.sqrt("vy"))
+    flat_x = F.when(F.col("n_hits") == F.col("n"), F.col("low") == F.col("high")).otherwise(F.col("high") == 0)
+    ok = (F.col("n") >= 3) & ~F.col("flat_y") & ~flat_x
+    return full.select(*by, "term", "n", F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"))
+
+
 def term_tests(corrs: DataFrame, terms: DataFrame) -> DataFrame:
     """Every dictionary term with ``n, r, p_value, p_adjusted``; the family
     size ``m`` is the number of dictionary terms (one small count)."""

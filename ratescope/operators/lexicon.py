@@ -222,13 +222,9 @@ def review_week(date: F.Column) -> F.Column:
     return F.date_sub(F.next_day(day, "Sun"), 7)
 
 
-def weekly_term_usage(
-    reviews: DataFrame, businesses: DataFrame, lexicon: DataFrame, min_chars: int = MIN_CHARS
-) -> DataFrame:
-    """``postal_code, week, term, n_hits, n_docs, usage`` per postal code and
-    review week, for codes and weeks with at least one hit."""
-    terms = prepare_lexicon(lexicon)
-    docs = (
+def dated_reviews(reviews: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Qualifying reviews with a date: ``review_id, business_id, text, week``."""
+    return (
         reviews.where(
             F.col("text").isNotNull()
             & (F.char_length("text") >= min_chars)
@@ -237,16 +233,25 @@ def weekly_term_usage(
         .select("review_id", "business_id", "text", review_week(F.col("date")).alias("week"))
         .where(F.col("week").isNotNull())
     )
+
+
+def reviews_per_week(reviews: DataFrame, businesses: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Number of distinct qualifying reviews per postal code and review week."""
+    keys = dated_reviews(reviews, min_chars).select("review_id", "business_id", "week").distinct()
+    return keys.join(places(businesses), "business_id").groupBy("postal_code", "week").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def weekly_term_usage(
+    reviews: DataFrame, businesses: DataFrame, lexicon: DataFrame, min_chars: int = MIN_CHARS
+) -> DataFrame:
+    """``postal_code, week, term, n_hits, n_docs, usage`` per postal code and
+    review week, for codes and weeks with at least one hit."""
+    docs = dated_reviews(reviews, min_chars)
+    terms = prepare_lexicon(lexicon)
     pl = places(businesses)
     hits = match_terms(docs, terms, carry=("week",)).join(pl, "business_id")
     n_hits = hits.groupBy("postal_code", "week", "term").agg(F.count(F.lit(1)).alias("n_hits"))
-    n_docs = (
-        docs.select("review_id", "business_id", "week")
-        .distinct()
-        .join(pl, "business_id")
-        .groupBy("postal_code", "week")
-        .agg(F.count(F.lit(1)).alias("n_docs"))
-    )
+    n_docs = reviews_per_week(reviews, businesses, min_chars)
     return n_hits.join(n_docs, ["postal_code", "week"]).select(
         "postal_code", "week", "term", "n_hits", "n_docs", (F.col("n_hits") / F.col("n_docs")).alias("usage")
     )

@@ -6,7 +6,9 @@ Each job takes the Spark session and the folder holding the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratescope.functions.validity import plain_postal_code
 from ratescope.operators import outcomes as O
 from ratescope.operators.relational import filter_by_keys
 from ratescope.sources.tables import read_table
@@ -49,7 +51,22 @@ def weekly_bed_usage_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.weekly_bed_usage_by_zip(_records(spark, data_dir))
 
 
+def normalized_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every venue with its plain five-digit postal code and the number of
+    hospitals that ever reported from that code, whatever its format."""
+    reports = read_table(spark, data_dir, "hospital_reports")
+    hospitals = reports.select(plain_postal_code(F.col("zip")).alias("zip5"), "hospital_pk").where(F.col("zip5").isNotNull())
+    counts = hospitals.distinct().groupBy("zip5").agg(F.count("hospital_pk").alias("n_hospitals"))
+    venues = read_table(spark, data_dir, "businesses").select(
+        "business_id", "postal_code", plain_postal_code(F.col("postal_code")).alias("zip5")
+    )
+    return venues.join(counts, "zip5", "left").select(
+        "business_id", "postal_code", "zip5", F.coalesce("n_hospitals", F.lit(0)).cast("long").alias("n_hospitals")
+    )
+
+
 __all__ = [
+    "normalized_postal_code",
     "record_usage_ratio",
     "hospital_mean_usage",
     "bed_usage_by_zip",

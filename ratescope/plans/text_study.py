@@ -7,11 +7,13 @@ Each job takes the Spark session and the folder holding the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratescope.functions.stats import bonferroni, t_test_p_value
 from ratescope.operators import association as A
 from ratescope.operators import lexicon as L
 from ratescope.operators.relational import filter_by_keys
-from ratescope.plans.bed_usage import outcome_by_zip
+from ratescope.plans.bed_usage import outcome_by_zip, weekly_bed_usage_by_zip
 from ratescope.sources.tables import read_table
 from ratescope.workspace import materialize, run_folder
 
@@ -111,8 +113,35 @@ def zscore_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_tests(spark: SparkSession, data_dir: str, fill_zero: bool = True) -> DataFrame:
     """Correlation tests of every term as a plan (no write)."""
-    aligned, terms = _aligned(spark, data_dir, fill_zero)
-    return A.term_tests(A.term_correlation(aligned), terms)
+    if not fill_zero:
+        aligned, terms = _aligned(spark, data_dir, fill_zero)
+        return A.term_tests(A.term_correlation(aligned), terms)
+    reviews, businesses, lexicon = _inputs(spark, data_dir)
+    terms = L.prepare_lexicon(lexicon)
+    hits = L.term_usage(reviews, businesses, lexicon).withColumnRenamed("postal_code", "point")
+    outcomes = A.outcome_groups(outcome_by_zip(spark, data_dir), L.docs_per_group(reviews, businesses))
+    return A.term_tests(A.correlation_from_hits(hits, outcomes.withColumnRenamed("zip", "point"), terms, []), terms)
+
+
+def weekly_term_outcome_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every postal code and term: does the share of a week's long reviews
+    mentioning the term follow that week's hospital bed usage?
+
+    Weeks count if the code has both reviews and an outcome.  P-values are
+    corrected for all tests made.
+    """
+    reviews, businesses, lexicon = _inputs(spark, data_dir)
+    outcome = weekly_bed_usage_by_zip(spark, data_dir).select(
+        F.col("zip").alias("postal_code"), F.col("collection_week").alias("point"), F.col("mean_usage").alias("outcome")
+    )
+    weeks = L.reviews_per_week(reviews, businesses).withColumnRenamed("week", "point")
+    outcome = outcome.join(weeks.select("postal_code", "point"), ["postal_code", "point"], "left_semi")
+    hits = L.weekly_term_usage(reviews, businesses, lexicon).withColumnRenamed("week", "point")
+    tests = A.correlation_from_hits(hits, outcome, L.prepare_lexicon(lexicon), ["postal_code"])
+    tests = materialize(tests, run_folder(spark, "weekly_term_correlation"))
+    p = t_test_p_value(F.col("r"), F.col("n"))
+    family = tests.where(F.col("r").isNotNull()).count()
+    return tests.select("postal_code", "term", "n", "r", p.alias("p_value"), bonferroni(p, family).alias("p_adjusted"))
 
 
 def term_outcome_association(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

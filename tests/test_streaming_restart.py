@@ -7,12 +7,14 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, duckdb_result
 from ratescope.plans import reference_sql as sql
 from ratescope.streaming import jobs as J
+from ratescope.streaming.versioned import VersionedTable
 
 PARTS = 5
 
@@ -61,3 +63,18 @@ def test_stop_and_restart_gives_batch_result(spark, data_root, scratch_dir, tabl
     rest()
     result = job(spark, data_dir, work, max_files_per_trigger=1).toPandas()
     assert_same_rows(result, duckdb_result(src, statement))
+
+
+def test_rejected_reports_are_kept_once(spark, data_root, scratch_dir):
+    """A made-up report with bed numbers that can't be read arrives in the second file."""
+    rows = pq.read_table(f"{data_root}/sf0.001/hospital_reports.parquet").slice(0, 40).to_pylist()
+    rows[30] |= {"hospital_pk": "unreadable", "total_beds_7_day_avg": "many", "inpatient_beds_used_7_day_avg": "few"}
+    folder = f"{scratch_dir}/input/hospital_reports.parquet"
+    os.makedirs(folder)
+    for i in range(2):
+        pq.write_table(pa.Table.from_pylist(rows[20 * i : 20 * i + 20]), f"{folder}/part-{i}.parquet")
+        J.merge_hospital_reports(spark, f"{scratch_dir}/input", f"{scratch_dir}/work", max_files_per_trigger=1)
+    merged = J.merge_hospital_reports(spark, f"{scratch_dir}/input", f"{scratch_dir}/work")
+    rejected = VersionedTable(spark, f"{scratch_dir}/work/rejected_reports").read()
+    assert [r.reason for r in rejected.where("hospital_pk = 'unreadable'").collect()] == ["unparsable_number"]
+    assert merged.where("hospital_pk = 'unreadable'").count() == 0
