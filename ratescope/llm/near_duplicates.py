@@ -8,9 +8,11 @@ documents agree in a coordinate with a probability equal to their similarity.
 The number of darts depends on the signature's length, not on the document's.
 
 Documents that agree in a band of coordinates are candidates.  Each is paired
-with the band's first document instead of all others, so a group of copies
-costs as many pairs as it has members, times the bands.  Where that leaves a
-band's documents in several classes, the remaining pairs are compared as well.
+with the band's hub, the document that meets most others in all bands, instead
+of with all of them.  Edited copies are closer to their original than to each
+other, and the original is the hub of most of their bands, so a group of copies
+costs little more than a pair for each member.  Where that leaves a band's
+documents in several classes, the remaining pairs are compared as well.
 """
 
 from __future__ import annotations
@@ -30,8 +32,6 @@ from ratescope.workspace import materialize, run_folder
 SHINGLE = 5
 SIMILARITY = 0.8
 COORDINATES, BAND = 128, 4
-#: Rounds in which each document is compared with one other of its bands.
-TRIES = 3
 #: Two signatures differ from the true similarity by over this with a probability of about 1 in 2000.
 MARGIN = 0.12
 #: Keys of up to so many documents have all of these compared, where that can still join classes.
@@ -150,28 +150,36 @@ def weighted_jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def shared_keys(signed: DataFrame, keys: str) -> DataFrame:
-    """``key``, ``node`` and the key's ``first`` node, for all keys of at least two nodes."""
+    """``key`` and ``node``, for all keys of at least two nodes."""
     dealt = signed.select("node", F.explode(keys).alias("key"))
-    shared = dealt.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    shared = dealt.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     # A merge join, since shared keys grow with the documents and are never small for long.
-    return dealt.join(shared.select("key", "first").hint("merge"), "key").distinct()
+    return dealt.join(shared.select("key").hint("merge"), "key").distinct()
+
+
+def add_hubs(members: DataFrame) -> DataFrame:
+    """Add each key's ``hub``: of its nodes, the one that meets most others under all of its keys."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("nodes"))
+    met = members.join(sizes, "key").groupBy("node").agg(F.sum("nodes").alias("met"))
+    hubs = members.join(met, "node").groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
+    return members.join(hubs, "key")
 
 
 def place(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of keys whose nodes are in several classes, with their ``root`` and the key's number of ``nodes``."""
-    placed = members.join(roots, "node", "left").select("key", "node", "first", F.coalesce("root", "node").alias("root"))
+    placed = members.join(roots, "node", "left").select("key", "node", "hub", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("nodes"))
     mixed = placed.join(mixed.where("low < high").select("key", "nodes"), "key")
-    firsts = mixed.where("node = first").select("key", F.col("root").alias("first_root"))
-    return mixed.join(firsts, "key")
+    hubs = mixed.where("node = hub").select("key", F.col("root").alias("hub_root"))
+    return mixed.join(hubs, "key")
 
 
 def pairs_between_classes(placed: DataFrame) -> DataFrame:
-    """Pairs that share a key, but not a class: all of a key of up to ``SMALL`` nodes, those with the first of a larger one."""
+    """Pairs that share a key, but not a class: all of a key of up to ``SMALL`` nodes, those with the hub of a larger one."""
     few = F.col("nodes") <= SMALL
     other = placed.where(few).select("key", F.col("node").alias("b"), F.col("root").alias("other"))
     small = placed.where(few).join(other, "key").where("node > b AND root != other").select(F.col("node").alias("a"), "b")
-    large = placed.where(~few).where("root != first_root").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    large = placed.where(~few).where("root != hub_root").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     return small.union(large).distinct()
 
 
@@ -195,7 +203,8 @@ def near_duplicate_classes(
     """
     folder = work_dir or run_folder(docs.sparkSession, "near_duplicates")
     signed = materialize(sign_documents(docs, doc_id, text), f"{folder}/signed")
-    members = materialize(shared_keys(signed, "keys"), f"{folder}/members")
+    members = materialize(shared_keys(signed, "keys"), f"{folder}/shared")
+    members = materialize(add_hubs(members), f"{folder}/members")
     nodes = members.select("node").distinct()
     sides = signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min_by(F.struct("sketch", "text_key"), "text_key").alias("s"))
     sides = materialize(sides.select("node", "s.*"), f"{folder}/sides")
@@ -215,19 +224,13 @@ def near_duplicate_classes(
         close = unclear.join(body("a"), "text_key_a").join(body("b"), "text_key_b").where(weighted_jaccard("text_a", "text_b") >= similarity)
         return likely.where(sure).select("a", "b").union(close.select("a", "b"))
 
-    # Most copies are like the first document of one of their bands.  One pair a document is tried at a time,
-    # so that only documents that are still apart from their bands meet all of these.
-    edges, placed = None, members.withColumns({"root": F.col("node"), "first_root": F.col("first")})
-    for i in range(TRIES):
-        tried = placed.where("root != first_root").groupBy("node").agg(F.min_by("first", F.xxhash64("first", F.lit(i))).alias("b"))
-        found = link(tried.withColumnRenamed("node", "a"), f"try-{i}")
-        edges = found if edges is None else edges.union(found)
-        roots = connect(edges, f"{folder}/classes-{i}")
-        edges = roots.toDF("a", "b")
-        placed = materialize(place(members, roots), f"{folder}/placed-{i}")
-    # Two documents can be alike though neither is like the first.
+    to_hubs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    roots = connect(link(to_hubs, "hubs"), f"{folder}/classes")
+    # Two documents can be alike though neither is like the hub.
+    placed = materialize(place(members, roots), f"{folder}/placed")
     crowded = placed.where(F.col("nodes") > SMALL).select("node").distinct()
     wide = materialize(shared_keys(signed.join(crowded, "node", "left_semi"), "wide_keys"), f"{folder}/wide")
+    wide = add_hubs(wide)
     between = pairs_between_classes(placed).union(pairs_between_classes(place(wide, roots))).distinct()
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
     links = link(between, "between").join(root("a"), "a", "left").join(root("b"), "b", "left")
