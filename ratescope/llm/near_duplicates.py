@@ -149,9 +149,8 @@ def weighted_jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def shared_keys(signed: DataFrame, keys: str) -> DataFrame:
-    """``key`` and ``node``, for all keys of at least two nodes."""
-    dealt = signed.select("node", F.explode(keys).alias("key"))
+def shared_keys(dealt: DataFrame) -> DataFrame:
+    """The different rows of ``key`` and ``node`` whose key has at least two nodes."""
     shared = dealt.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     # A merge join, since shared keys grow with the documents and are never small for long.
     return dealt.join(shared.select("key").hint("merge"), "key").distinct()
@@ -203,7 +202,7 @@ def near_duplicate_classes(
     """
     folder = work_dir or run_folder(docs.sparkSession, "near_duplicates")
     signed = materialize(sign_documents(docs, doc_id, text), f"{folder}/signed")
-    members = materialize(shared_keys(signed, "keys"), f"{folder}/shared")
+    members = materialize(shared_keys(signed.select("node", F.explode("keys").alias("key"))), f"{folder}/shared")
     members = materialize(add_hubs(members), f"{folder}/members")
     nodes = members.select("node").distinct()
     sides = signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min_by(F.struct("sketch", "text_key"), "text_key").alias("s"))
@@ -229,8 +228,9 @@ def near_duplicate_classes(
     # Two documents can be alike though neither is like the hub.
     placed = materialize(place(members, roots), f"{folder}/placed")
     crowded = placed.where(F.col("nodes") > SMALL).select("node").distinct()
-    wide = materialize(shared_keys(signed.join(crowded, "node", "left_semi"), "wide_keys"), f"{folder}/wide")
-    wide = add_hubs(wide)
+    dealt = signed.join(crowded, "node", "left_semi").select("node", F.explode("wide_keys").alias("key"))
+    dealt = materialize(dealt, f"{folder}/dealt")
+    wide = add_hubs(materialize(shared_keys(dealt), f"{folder}/wide"))
     between = pairs_between_classes(placed).union(pairs_between_classes(place(wide, roots))).distinct()
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
     links = link(between, "between").join(root("a"), "a", "left").join(root("b"), "b", "left")
