@@ -228,8 +228,8 @@ def near_duplicate_classes(
     # Two documents can be alike though neither is like the hub.
     placed = materialize(place(members, roots), f"{folder}/placed")
     crowded = placed.where(F.col("nodes") > SMALL).select("node").distinct()
-    dealt = signed.join(crowded, "node", "left_semi").select("node", F.explode("wide_keys").alias("key"))
-    dealt = materialize(dealt, f"{folder}/dealt")
+    once = signed.select("node", "wide_keys").join(crowded, "node", "left_semi").dropDuplicates(["node"])
+    dealt = materialize(once.select("node", F.explode("wide_keys").alias("key")), f"{folder}/dealt")
     wide = add_hubs(materialize(shared_keys(dealt), f"{folder}/wide"))
     between = pairs_between_classes(placed).union(pairs_between_classes(place(wide, roots))).distinct()
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
