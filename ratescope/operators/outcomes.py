@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratescope.functions.validity import (
@@ -102,6 +102,35 @@ def bed_usage_by_zip(hospitals: DataFrame) -> DataFrame:
     )
 
 
+def over_capacity_spells(records: DataFrame, full: float = 1.0) -> DataFrame:
+    """Longest runs of consecutive weeks in which a hospital's ratio was at
+    least ``full``, with their length and highest ratio.
+
+    Of several records of a hospital and week, the highest ratio counts.
+    Only full weeks are sorted, at most one row per hospital and week.
+    """
+    weeks = (
+        records.where((F.col("ratio") >= full) & ~F.isnan("ratio"))
+        .select("hospital_pk", F.try_to_date(F.col("collection_week"), "yyyy/MM/dd").alias("week"), "ratio")
+        .where(F.col("hospital_pk").isNotNull() & F.col("week").isNotNull())
+        .groupBy("hospital_pk", "week")
+        .agg(F.max("ratio").alias("ratio"))
+    )
+    in_order = Window.partitionBy("hospital_pk").orderBy("week")
+    follows = F.coalesce(F.date_add(F.lag("week").over(in_order), 7) == F.col("week"), F.lit(False))
+    spells = weeks.withColumn("begins", (~follows).cast("int")).withColumn("spell", F.sum("begins").over(in_order))
+    return (
+        spells.groupBy("hospital_pk", "spell")
+        .agg(
+            F.min("week").alias("start_week"),
+            F.max("week").alias("end_week"),
+            F.count(F.lit(1)).alias("n_weeks"),
+            F.max("ratio").alias("peak_ratio"),
+        )
+        .drop("spell")
+    )
+
+
 def weekly_bed_usage_by_zip(records: DataFrame) -> DataFrame:
     """Per zip and week: mean over hospitals of each hospital's mean ratio
     that week.  Each record counts for the zip stored on it."""

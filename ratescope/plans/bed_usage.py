@@ -51,6 +51,11 @@ def weekly_bed_usage_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.weekly_bed_usage_by_zip(_records(spark, data_dir))
 
 
+def over_capacity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a hospital's beds were full week after week."""
+    return O.over_capacity_spells(_records(spark, data_dir))
+
+
 def normalized_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every venue with its plain five-digit postal code and the number of
     hospitals that ever reported from that code, whatever its format."""
@@ -67,6 +72,7 @@ def normalized_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "normalized_postal_code",
+    "over_capacity_spells",
     "record_usage_ratio",
     "hospital_mean_usage",
     "bed_usage_by_zip",

@@ -216,6 +216,17 @@ SELECT zip, CAST(strptime(collection_week, '%Y/%m/%d') AS DATE) AS collection_we
        avg(r) AS mean_usage, count(*) AS n_hospitals
 FROM hw GROUP BY zip, hw.collection_week"""
 
+# Weeks all start on a Sunday, so in a run of weeks the date less seven days for each week so far is constant.
+OVER_CAPACITY_SPELLS = f"""WITH {_RECORDS},
+full_weeks AS (
+  SELECT hospital_pk, CAST(strptime(collection_week, '%Y/%m/%d') AS DATE) AS week, max(ratio) AS ratio
+  FROM records WHERE ratio >= 1 AND NOT isnan(ratio) AND hospital_pk IS NOT NULL AND collection_week IS NOT NULL
+  GROUP BY 1, 2),
+runs AS (
+  SELECT *, week - CAST(7 * row_number() OVER (PARTITION BY hospital_pk ORDER BY week) AS INTEGER) AS run FROM full_weeks)
+SELECT hospital_pk, min(week) AS start_week, max(week) AS end_week, count(*) AS n_weeks, max(ratio) AS peak_ratio
+FROM runs GROUP BY hospital_pk, run"""
+
 _TYPED_REPORTS = f"""body AS (SELECT * FROM hospital_reports WHERE NOT ({_HEADER})),
 typed AS (
   SELECT hospital_pk,

@@ -54,6 +54,7 @@ CASES = [
     ("bed_usage_by_zip", bed_usage.bed_usage_by_zip, sql.BED_USAGE_BY_ZIP),
     ("target_zip_bed_usage", bed_usage.target_zip_bed_usage, sql.TARGET_ZIP_BED_USAGE),
     ("weekly_bed_usage_by_zip", bed_usage.weekly_bed_usage_by_zip, sql.WEEKLY_BED_USAGE_BY_ZIP),
+    ("over_capacity_spells", bed_usage.over_capacity_spells, sql.OVER_CAPACITY_SPELLS),
     ("review_postal_codes", text_study.review_postal_codes, sql.REVIEW_POSTAL_CODES),
     ("review_term_matches", text_study.review_term_matches, sql.REVIEW_TERM_MATCHES),
     ("reviews_per_zip", text_study.reviews_per_zip, sql.REVIEWS_PER_ZIP),
