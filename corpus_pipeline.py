@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratescope.llm import decontamination, near_duplicates, packing, quality, secrets
-from ratescope.llm.jobs import END_ID, table, tokenizer_file
+from ratescope.llm.jobs import END_ID, limit_batches, table, tokenizer_file
 from ratescope.workspace import materialize, run_folder
 
 
@@ -27,11 +27,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Documents without words, null texts among them, are rejected.
     """
+    limit_batches(spark)
     return _recounted(quality.clean_documents(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, unchanged."""
+    limit_batches(spark)
     return near_duplicates.one_of_each(docs)
 
 
@@ -42,11 +44,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with their secrets masked; a null text stays null."""
+    limit_batches(spark)
     return _recounted(secrets.mask_secrets(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids in sequences of 4096, one row per piece; a null text is an end mark alone."""
+    limit_batches(spark)
     return packing.pack_documents(docs, tokenizer_file(), END_ID)
 
 

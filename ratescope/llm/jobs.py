@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from ratescope.llm import decontamination, languages, near_duplicates, packing, quality, repeated_passages, secrets, sharding, token_counts, web_archive
 from ratescope.workspace import materialize, run_folder
 
-#: Rows in an Arrow batch.  Texts can be very long, and a task holds a batch or two.
-BATCH_ROWS = 1000
+#: Rows in an Arrow batch.  Texts can be very long, and the arrays of a batch's words take
+#: many times the room of its texts in every Python worker.
+BATCH_ROWS = 250
 END_ID = 2
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches that leave room for the arrays made from them."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
