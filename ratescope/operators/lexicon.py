@@ -302,26 +302,22 @@ def token_hit_count(reviews: DataFrame, lexicon: DataFrame, min_chars: int = MIN
     Output: ``review_id, n_tokens, n_hits``.
     """
     terms = prepare_lexicon(lexicon, case_sensitive=True)
-    stats = terms.agg(F.min(F.char_length("stem")).alias("k"), F.count(F.lit(1)).alias("n")).first()
-    key_len = max(stats["k"] or 1, 1)
+    stats = terms.agg(
+        F.min(F.char_length("stem")).alias("k"),
+        F.max(F.greatest(F.char_length("stem"), F.char_length(F.lower("stem")))).alias("longest"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    key_len, longest = max(stats["k"] or 1, 1), stats["longest"] or 1
     terms = terms.withColumn("probe", F.expr(f"substring(lower(stem), 1, {key_len})"))
     if stats["n"] <= MAX_BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    docs = spread(
-        qualifying_reviews(reviews, min_chars).select("review_id", "text").dropDuplicates(["review_id"])
-    )
+    docs = qualifying_reviews(reviews, min_chars).select("review_id", "text").dropDuplicates(["review_id"])
     toks = docs.select(
         "review_id", F.posexplode(whitespace_tokens(F.col("text"))).alias("pos", "token")
     )
-    # Every place inside the token where a word starts: the rest of the token from there.
-    # Backslashes are escape characters in SQL string literals, so double them.
-    word = WORD_PATTERN.replace("\\", "\\\\")
-    starts = F.expr(
-        "transform(filter(sequence(1, char_length(token)), i -> "
-        f"substring(token, i, 1) rlike '{word}' and "
-        f"(i = 1 or not substring(token, i - 1, 1) rlike '{word}')), "
-        "i -> substring(token, i))"
-    )
+    # From the start of every word in the token, as much as the longest term and the character after it.
+    word_starts = f"(?s)(?=[\\p{{L}}\\p{{N}}_])(?=(.{{1,{longest + 1}}})){WORD_PATTERN}"
+    starts = F.regexp_extract_all("token", F.lit(word_starts), F.lit(1))
     tails = toks.select("review_id", "pos", F.explode(starts).alias("tail")).withColumn(
         "probe", F.expr(f"substring(lower(tail), 1, {key_len})")
     )
