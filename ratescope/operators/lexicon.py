@@ -134,7 +134,7 @@ def match_terms(
     if case_mode not in ("insensitive", "mixed"):
         raise ValueError(f"unknown case_mode {case_mode!r}")
     keyed, key_len, max_words, leads = _matching_plan(terms)
-    tokenized = spread(docs).select(
+    tokenized = docs.select(
         "review_id",
         "business_id",
         *carry,
@@ -177,7 +177,7 @@ def review_term_matches(
     reviews: DataFrame, businesses: DataFrame, lexicon: DataFrame, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """``(review_id, term)`` for each qualifying review and term it mentions."""
-    hits = match_terms(qualifying_reviews(reviews, min_chars), prepare_lexicon(lexicon))
+    hits = match_terms(spread(qualifying_reviews(reviews, min_chars)), prepare_lexicon(lexicon))
     pl = places(businesses).select("business_id")
     return hits.join(pl, "business_id", "left_semi").select("review_id", "term").distinct()
 
@@ -200,8 +200,7 @@ def term_usage(
     terms = prepare_lexicon(lexicon, case_sensitive=(case_mode == "mixed"))
     docs = qualifying_reviews(reviews, min_chars)
     pl = places(businesses)
-    if prefilter:
-        docs = docs.join(pl.select("business_id"), "business_id", "left_semi")
+    docs = docs.join(pl.select("business_id"), "business_id", "left_semi") if prefilter else spread(docs)
     hits = match_terms(docs, terms, case_mode).join(pl, "business_id")
     n_hits = hits.groupBy("postal_code", "term").agg(F.count(F.lit(1)).alias("n_hits"))
     n_docs = docs_per_group(reviews, businesses, min_chars)
@@ -246,7 +245,7 @@ def weekly_term_usage(
 ) -> DataFrame:
     """``postal_code, week, term, n_hits, n_docs, usage`` per postal code and
     review week, for codes and weeks with at least one hit."""
-    docs = dated_reviews(reviews, min_chars)
+    docs = spread(dated_reviews(reviews, min_chars))
     terms = prepare_lexicon(lexicon)
     pl = places(businesses)
     hits = match_terms(docs, terms, carry=("week",)).join(pl, "business_id")
@@ -269,7 +268,7 @@ def term_usage_overall(
 ) -> DataFrame:
     """Share of all qualifying reviews mentioning each term (0 when none)."""
     terms = prepare_lexicon(lexicon)
-    docs = qualifying_reviews(reviews, min_chars)
+    docs = spread(qualifying_reviews(reviews, min_chars))
     pl = places(businesses).select("business_id")
     hits = match_terms(docs, terms).join(pl, "business_id", "left_semi")
     n_hits = hits.groupBy("term").agg(F.count(F.lit(1)).alias("n_hits"))

@@ -70,7 +70,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already arrive in many file splits, and then this is a
     no-op; a small input stored as a single Parquet row group would
-    otherwise run the whole stage in one task.
+    otherwise run the whole stage in one task.  Meant for filtered scans:
+    counting the partitions of a joined or de-duplicated ``df`` would run it.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
