@@ -25,10 +25,12 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that their source repeats.
 
-    Documents without words, null texts among them, are rejected.
+    Documents without words, null texts among them, are rejected.  Secrets of
+    several lines are masked here already: their first line may be one that
+    the source repeats, and without it they aren't found any more.
     """
     limit_batches(spark)
-    return _recounted(quality.clean_documents(docs))
+    return _recounted(quality.clean_documents(secrets.mask_secrets(docs, rules=secrets.LONG_RULES)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,26 +19,43 @@ class Rule:
     """A kind of secret: matches of ``pattern`` whose ``group`` has at least ``least`` characters.
 
     Matches are found from left to right, as long as possible and without
-    overlaps, before the short ones are dropped.
+    overlaps, before the short ones are dropped.  ``rest`` is what may follow
+    ``pattern`` and belongs to the secret then; it must match nothing as well,
+    since only ``pattern`` decides where secrets start.
     """
 
     kind: str
     pattern: str
     least: int = 1
     group: int = 0
-
+    rest: str = ""
+
+
+#: What stands between the runs of a key: line breaks, also escaped ones, indents, quotes and marks of quoted lines.
+_GAP = r"""(?:\\+[nrt]|(?!-----)[\s"'`\\+,;.>|#*-])*+"""
+_RUN = r"(?:[A-Za-z0-9+/]|\\/)"
+#: Behind the first line of a private key: all up to its last line.  Where that is missing, headers, long runs and
+#: whole lines of base64, and a last short run that isn't a word of a sentence.
+_KEY_BODY = (
+    r"(?:(?:[^-]++|-{1,4}+(?!-))*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Za-z][A-Za-z0-9-]*+: (?:(?!\\n|-----|{_RUN}{{20}})[^\r\n])*+)*+"
+    rf"(?:{_GAP}{_RUN}{{20,}}+=*+|\r?\n[ \t]*+{_RUN}++=*+(?![^\r\n]))++"
+    rf"(?:(?!\s*\n\s*\n){_GAP}(?![A-Z]?[a-z]*[ ,.;:!?]){_RUN}++=*+)?)?"
+)
 
 #: The formats are those that the issuers document.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("repository", r"gh[oprsu]_[A-Za-z0-9]+", 40),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("payment", r"sk_live_[A-Za-z0-9]+", 24),
 )
+#: Those whose matches can span lines.
+LONG_RULES = tuple(r for r in RULES if r.rest)
 
 
 class Scanner:
@@ -47,7 +64,7 @@ class Scanner:
     def __init__(self, rules: Sequence[Rule]):
         self.rules = tuple(rules)
         self.automaton = Automaton([r.pattern for r in rules])
-        self.patterns = [re.compile(r.pattern.encode()) for r in rules]
+        self.patterns = [re.compile((r.pattern + r.rest).encode()) for r in rules]
 
     def find(self, text: str | None) -> list[tuple[str, int, int]]:
         """(kind, start, end) of every secret, in characters, by start and then in the rules' order."""

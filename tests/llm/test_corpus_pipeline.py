@@ -32,6 +32,15 @@ def test_stages_on_planted_cases(spark, scratch_dir):
     assert all(rows[i].text == texts[i] for i in range(20))
 
 
+def test_keys_are_masked_though_their_first_line_is_repeated(spark, scratch_dir):
+    keys = [f"{i:02}aZ" * 16 for i in range(30)]  # made up
+    texts = [f"{prose(i, 120)}\n-----BEGIN PRIVATE KEY-----\n{k}\n-----END PRIVATE KEY-----\nend" for i, k in enumerate(keys)]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    clean = corpus_pipeline.quality_rules(spark, docs, scratch_dir)
+    left = [r.text for r in corpus_pipeline.without_secrets(spark, clean, scratch_dir).collect()]
+    assert len(left) == 30 and not any("aZ" in t for t in left)
+
+
 def test_run_on_an_empty_table(spark, scratch_dir):
     table(spark, []).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")

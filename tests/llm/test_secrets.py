@@ -1,5 +1,6 @@
 import random
 import re
+import string
 
 from texts import ODD_TEXTS, table
 
@@ -35,6 +36,41 @@ def test_automaton_is_minimal():
     assert Automaton(["ab?c", "(?i:b)"]).starts(b"abcBac") == [(0, 1), (1, 2), (3, 2), (4, 1)]
 
 
+def made_up_key(kind: str = "RSA ", end: bool = True, lines: int = 25) -> str:
+    """Looks like a private key, but is random."""
+    rng = random.Random(lines)
+    runs = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(lines)]
+    last = [f"-----END {kind}PRIVATE KEY-----"] if end else []
+    return "\n".join([f"-----BEGIN {kind}PRIVATE KEY-----", *runs, "x9Qz+Yw2LA==", *last])
+
+
+def test_private_keys_are_found_whole():
+    scanner = Scanner(RULES)
+    whole, cut = made_up_key(), made_up_key("", end=False)
+    headers = whole.replace("KEY-----\n", "KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", 1)
+    keys = [whole, cut, headers, headers.rsplit("\n", 1)[0], made_up_key("EC ", lines=1)]
+    for key in keys:
+        for shown in (key, key.replace("\n", "\r\n"), key.replace("\n", "\\n"), key.replace("\n", "\n    "), key.replace("\n", '\\n" +\n  "'), key.replace("\n", " ")):
+            text = f"é This is it: {shown}\n\nThen restart the server."
+            found = [(s, e) for kind, s, e in scanner.find(text) if kind == "private_key"]
+            assert found == [(14, 14 + len(shown))], shown
+    begin = keys[0].split("\n")[0]
+    for text in (f"{begin} is the first line.", f"{begin}\n\nNote: keep it safe.\nAlways.", f"{begin}\nThen comes the key."):
+        assert scanner.find(text) == [("private_key", 0, len(begin))]
+    two = scanner.find(f"{cut}\nand {whole}, {whole}")
+    assert [two[i][1:] for i in range(len(two)) if two[i][0] == "private_key"] == [
+        (0, len(cut)),
+        (len(cut) + 5, len(cut) + 5 + len(whole)),
+        (len(cut) + 7 + len(whole), len(cut) + 7 + 2 * len(whole)),
+    ]
+
+
+def test_no_part_of_a_private_key_is_left(spark):
+    texts = [f"secret = {made_up_key(end=end, lines=n)}\n\nThat was it." for end in (True, False) for n in (1, 3, 50)]
+    out = [r.text for r in mask_secrets(table(spark, texts)).where("doc_id is not null").collect()]
+    assert len(out) == 7 and set(out) == {"[secret]\n\nThat was it."}
+
+
 def test_secrets_are_listed_and_masked(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----"  # made up, as all credentials here
     texts = [*ODD_TEXTS, f"é password = 'hunter2hunter2', then {key}", f"token: gh{'p_' + 'aZ' * 18}"]
