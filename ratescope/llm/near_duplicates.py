@@ -12,7 +12,8 @@ with the band's hub, the document that meets most others in all bands, instead
 of with all of them.  Edited copies are closer to their original than to each
 other, and the original is the hub of most of their bands, so a group of copies
 costs little more than a pair for each member.  Where that leaves a band's
-documents in several classes, the remaining pairs are compared as well.
+documents in several classes, all pairs between these are compared as well; in
+crowded bands by their signatures, block by block, before any pair is a row.
 """
 
 from __future__ import annotations
@@ -34,9 +35,8 @@ SIMILARITY = 0.8
 COORDINATES, BAND = 128, 4
 #: Two signatures differ from the true similarity by over this with a probability of about 1 in 2000.
 MARGIN = 0.12
-#: Keys of up to so many documents have all of these compared, where that can still join classes.
-#: The documents of larger ones are dealt anew by wide keys.
-SMALL = 64
+#: Pairs of keys with up to so many documents are joined as rows; larger keys are compared in blocks of ``BLOCK``.
+SMALL, BLOCK = 64, 2048
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -87,23 +87,21 @@ def dart_signatures(elements: np.ndarray, doc: np.ndarray, docs: int, size: int
     return found.reshape(docs, size)
 
 
-def band_keys(signatures: np.ndarray, band: int = BAND) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys: one for every band, and a wide one for every two neighbouring bands."""
+def band_keys(signatures: np.ndarray, band: int = BAND) -> np.ndarray:
+    """A join key for every band."""
     docs, size = signatures.shape
     parts = mix(signatures).reshape(docs, size // band, band)
-    single = mix((parts * powers(0xA24BAED4963EE407, band)).sum(axis=2) + np.arange(size // band, dtype=U64))
-    return single, mix(single * U64(3) + np.roll(single, -1, axis=1))
+    return mix((parts * powers(0xA24BAED4963EE407, band)).sum(axis=2) + np.arange(size // band, dtype=U64))
 
 
 def sign_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id``, ``text_key``, ``node`` (equal for equal weighted sets), ``keys``, ``wide_keys`` and ``sketch`` of every row."""
+    """``doc_id``, ``text_key``, ``node`` (equal for equal weighted sets), ``keys`` and ``sketch`` of every row."""
     schema = T.StructType(
         [
             T.StructField("doc_id", docs.schema[doc_id].dataType),
             T.StructField("text_key", T.LongType()),
             T.StructField("node", T.LongType()),
             T.StructField("keys", T.ArrayType(T.LongType())),
-            T.StructField("wide_keys", T.ArrayType(T.LongType())),
             T.StructField("sketch", T.BinaryType()),
         ]
     )
@@ -116,12 +114,12 @@ def sign_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             node = np.zeros(len(worded), dtype=U64)
             np.add.at(node, doc, mix(elements))
             node = np.where(worded, mix(node), b.column(1).to_numpy().view(U64)).view(np.int64)
-            keys = [k[worded] for k in band_keys(signatures)]
-            ends = np.concatenate(([0], np.cumsum(worded) * keys[0].shape[1])).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(ends, pa.array(k.ravel().view(np.int64))) for k in keys]
+            keys = band_keys(signatures)[worded]
+            ends = np.concatenate(([0], np.cumsum(worded) * keys.shape[1])).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))
             sketch = [row.tobytes() for row in (signatures & U64(0xFFFF)).astype("<u2")]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(node), *lists, pa.array(sketch, pa.binary())], schema.names
+                [b.column(0), b.column(1), pa.array(node), lists, pa.array(sketch, pa.binary())], schema.names
             )
 
     return docs.select(doc_id, F.xxhash64(text), text).mapInArrow(sign, schema)
@@ -166,20 +164,72 @@ def add_hubs(members: DataFrame) -> DataFrame:
 
 def place(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of keys whose nodes are in several classes, with their ``root`` and the key's number of ``nodes``."""
-    placed = members.join(roots, "node", "left").select("key", "node", "hub", F.coalesce("root", "node").alias("root"))
+    placed = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("nodes"))
-    mixed = placed.join(mixed.where("low < high").select("key", "nodes"), "key")
-    hubs = mixed.where("node = hub").select("key", F.col("root").alias("hub_root"))
-    return mixed.join(hubs, "key")
+    return placed.join(mixed.where("low < high").select("key", "nodes"), "key")
 
 
-def pairs_between_classes(placed: DataFrame) -> DataFrame:
-    """Pairs that share a key, but not a class: all of a key of up to ``SMALL`` nodes, those with the hub of a larger one."""
-    few = F.col("nodes") <= SMALL
-    other = placed.where(few).select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-    small = placed.where(few).join(other, "key").where("node > b AND root != other").select(F.col("node").alias("a"), "b")
-    large = placed.where(~few).where("root != hub_root").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    return small.union(large).distinct()
+def pairs_of_small_keys(placed: DataFrame) -> DataFrame:
+    """All pairs that share a key of up to ``SMALL`` nodes, but not a class."""
+    small = placed.where(F.col("nodes") <= SMALL)
+    other = small.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
+    return small.join(other, "key").where("node > b AND root != other").select(F.col("node").alias("a"), "b").distinct()
+
+
+def likely_pairs(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], least: float, best: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes of ``left`` and ``right`` in different classes whose sketches agree in a share of ``least`` or more.
+
+    Each side has nodes, roots and sketches.  With ``best``, a node of either
+    side only gets the one that agrees most.
+    """
+    columns = np.ascontiguousarray(right[2].T)
+    for at in range(0, len(left[0]), 256):
+        nodes, roots, sketches = (x[at : at + 256] for x in left)
+        same = np.zeros((len(nodes), len(right[0])), dtype=np.uint16)
+        for ours, theirs in zip(sketches.T, columns, strict=True):
+            same += ours[:, None] == theirs
+        same[roots[:, None] == right[1]] = 0
+        chosen = same >= max(least * len(columns), 1)
+        if best:
+            top = np.zeros_like(chosen)
+            top[np.arange(len(nodes)), same.argmax(axis=1)] = True
+            top[same.argmax(axis=0), np.arange(len(right[0]))] = True
+            chosen &= top
+        a, b = np.nonzero(chosen)
+        yield nodes[a], right[0][b]
+
+
+def pairs_of_crowded_keys(placed: DataFrame, sides: DataFrame, least: float, best: bool) -> DataFrame:
+    """The likely pairs that share a key of over ``SMALL`` nodes, but not a class.
+
+    A key's nodes are dealt into blocks, and every two blocks meet in one
+    group, so no task holds more than two blocks at a time.
+    """
+    blocks = F.ceil(F.col("nodes") / BLOCK)
+    crowded = placed.where(F.col("nodes") > SMALL).withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    met = crowded.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    met = met.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "root")
+    met = met.join(sides.select("node", "sketch"), "node")
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, root, block = (group[c].to_numpy() for c in ("node", "root", "block"))
+        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), "<u2").reshape(len(node), -1)
+        low, high = (block == group[c][0].as_py() for c in ("i", "j"))
+        left, right = ((node[x], root[x], sketch[x]) for x in (low, high))
+        found = list(likely_pairs(left, right, least, best)) if low.any() and high.any() else []
+        a, b = (np.concatenate([np.empty(0, np.int64), *(f[k] for f in found)]) for k in (0, 1))
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    return met.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
+def join_classes(roots: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``roots`` after the classes that ``links`` connect have become one."""
+    root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    links = links.join(root("a"), "a", "left").join(root("b"), "b", "left")
+    merged = connect(links.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), f"{folder}/merged")
+    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("merged")), "root", "left")
+    return materialize(moved.select("node", F.coalesce("merged", "root").alias("root")).union(merged), f"{folder}/roots")
 
 
 def near_duplicate_classes(
@@ -227,19 +277,15 @@ def near_duplicate_classes(
     roots = connect(link(to_hubs, "hubs"), f"{folder}/classes")
     # Two documents can be alike though neither is like the hub.
     placed = materialize(place(members, roots), f"{folder}/placed")
-    crowded = placed.where(F.col("nodes") > SMALL).select("node").distinct()
-    once = signed.select("node", "wide_keys").join(crowded, "node", "left_semi").dropDuplicates(["node"])
-    dealt = materialize(once.select("node", F.explode("wide_keys").alias("key")), f"{folder}/dealt")
-    wide = add_hubs(materialize(shared_keys(dealt), f"{folder}/wide"))
-    between = pairs_between_classes(placed).union(pairs_between_classes(place(wide, roots))).distinct()
-    root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-    links = link(between, "between").join(root("a"), "a", "left").join(root("b"), "b", "left")
-    links = links.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
-    merged = connect(links, f"{folder}/merged")
+    likely = similarity - MARGIN
+    # The most similar ones first: they join most of a crowd, which leaves few pairs between classes.
+    between = pairs_of_small_keys(placed).union(pairs_of_crowded_keys(placed, sides, likely, best=True)).distinct()
+    roots = join_classes(roots, link(between, "between"), f"{folder}/between")
+    crowded = place(placed.where(F.col("nodes") > SMALL).select("key", "node"), roots)
+    rest = pairs_of_crowded_keys(crowded, sides, likely, best=False)
+    roots = join_classes(roots, link(rest, "rest"), f"{folder}/rest")
 
     rows = signed.select("doc_id", "text_key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rows = rows.join(merged.select(F.col("node").alias("root"), F.col("root").alias("merged")), "root", "left")
-    rows = rows.select("doc_id", "text_key", F.coalesce("merged", "root").alias("root"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "text_key")).alias("first")
     classes = rows.groupBy("root").agg(first, F.count("*").alias("class_size"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))

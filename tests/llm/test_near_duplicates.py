@@ -50,6 +50,21 @@ def test_classes_are_what_links_of_all_pairs_connect(spark):
     assert got == {i: (find(i), sizes[find(i)]) for i in range(len(docs))}
 
 
+def test_large_groups_without_an_original_stay_whole(spark):
+    base = prose(5, 400).replace("\n", " ")
+    docs = [edited(base, i, 5 + i % 4).replace("-", "") for i in range(400)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, docs)]
+    root = list(range(len(docs)))
+    for i in range(len(docs)):
+        for j in range(i):
+            both = len(sets[i] & sets[j])
+            if root[i] != root[j] and both >= 0.8 * (len(sets[i]) + len(sets[j]) - both):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()} == dict(enumerate(root))
+
+
 def test_one_document_of_each_class_stays(spark):
     df = table(spark, [prose(1, 90), *ODD_TEXTS, "", prose(1, 90)])
     rows = near_duplicate_classes(df).collect()
