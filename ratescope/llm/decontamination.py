@@ -42,15 +42,16 @@ class WindowTable:
         self.keys, self.at, self.size, self.item = keys[order], at[order], size[order], words.doc[at][order]
         self.distinct, self.first = np.unique(self.keys, return_index=True)
         self.last = np.append(self.first[1:], len(self.keys))[: len(self.first)]
-        self.sizes = np.unique(self.size)
+        self.sizes, self.window = np.unique(self.size), window
 
-    def scan(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[list[str]]]:
-        """The words of the texts, flags of those hit, and the items found in each text."""
+    def scan(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[list[str]], np.ndarray]:
+        """The words of the texts, flags of those hit, the items found in each text, and flags of texts with a full window."""
         words = Words(texts, ALPHANUMERIC, lower=True)
         hit = np.zeros(len(words), dtype=bool)
         found: list[set[str]] = [set() for _ in words.counts]
+        full = np.zeros(len(words.counts), dtype=bool)
         if not len(self.distinct):
-            return words, hit, [[] for _ in found]
+            return words, hit, [[] for _ in found], full
         for size in self.sizes:
             at, keys = words.windows(int(size))
             place = np.minimum(np.searchsorted(self.distinct, keys), len(self.distinct) - 1)
@@ -62,10 +63,12 @@ class WindowTable:
             ).all(axis=1)
             at, place = at[same], place[same]
             hit |= covered(len(words), at, int(size))
+            if size == self.window:
+                full[words.doc[at]] = True
             pairs = np.unique(np.stack((words.doc[at], place)), axis=1)
             for doc, p in pairs.T:
                 found[doc].update(self.items[self.item[self.first[p] : self.last[p]]])
-        return words, hit, [sorted(f) for f in found]
+        return words, hit, [sorted(f) for f in found], full
 
 
 def _tables(benchmark: DataFrame, item_id: str, text: str, window: int, words_per_pass: int) -> Iterator[WindowTable]:
@@ -90,6 +93,7 @@ HITS = T.StructType(
         T.StructField("words", T.ArrayType(T.IntegerType())),
         T.StructField("spans", T.ArrayType(T.ArrayType(T.IntegerType()))),
         T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField("full", T.BooleanType()),
     ]
 )
 
@@ -111,7 +115,8 @@ def find_benchmark_text(
     (one, unless it has over ``words_per_pass`` words), with ``n_words``, the
     document's words; ``words``, the positions of those inside an occurrence
     of a benchmark window; ``spans``, the byte ranges of runs of such words;
-    and ``items``, the sorted ids of the items that have those windows.  All
+    ``items``, the sorted ids of the items that have those windows; and
+    ``full``, whether one of them has all ``window`` words.  All
     rows and other columns stay as they are; a column named like ``into`` is
     replaced.  A null text has no words, and items with null text none either;
     an item without an id counts as "null".
@@ -124,7 +129,7 @@ def find_benchmark_text(
 def _scanner(table: Broadcast) -> Callable[[str], Column]:
     @F.arrow_udf(HITS)
     def scan(texts: pa.Array) -> pa.Array:
-        words, hit, items = table.value.scan(texts)
+        words, hit, items, full = table.value.scan(texts)
         out = []
         at = np.flatnonzero(hit)
         first = np.searchsorted(at, words.first)
@@ -133,14 +138,14 @@ def _scanner(table: Broadcast) -> Callable[[str], Column]:
             cuts = np.flatnonzero(np.diff(own) > 1) + 1
             runs = np.split(own, cuts) if len(own) else []
             spans = [[int(words.starts[r[0]] - words.offsets[d]), int(words.ends[r[-1]] - words.offsets[d])] for r in runs]
-            out.append({"n_words": int(n), "words": (own - words.first[d]).tolist(), "spans": spans, "items": items[d]})
+            out.append({"n_words": int(n), "words": (own - words.first[d]).tolist(), "spans": spans, "items": items[d], "full": bool(full[d])})
         return pa.array(out, _HITS)
 
     return scan
 
 
 _HITS = pa.struct(
-    [("n_words", pa.int64()), ("words", pa.list_(pa.int32())), ("spans", pa.list_(pa.list_(pa.int32()))), ("items", pa.list_(pa.string()))]
+    [("n_words", pa.int64()), ("words", pa.list_(pa.int32())), ("spans", pa.list_(pa.list_(pa.int32()))), ("items", pa.list_(pa.string())), ("full", pa.bool_())]
 )
 
 
@@ -155,9 +160,15 @@ def contamination(hits: str = "benchmark_hits") -> dict[str, Column]:
 
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options: str) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
+    """The documents that hold no full benchmark window, with all their columns.
+
+    Items of fewer words can be common phrases, so they only count where they
+    make up over half of a document's words.
+    """
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text).alias("text"))
-    return find_benchmark_text(row, benchmark, **options).where(contamination()["n_hit"] == 0).select("row.*")
+    full = F.exists("benchmark_hits", lambda h: h["full"])
+    mostly = 2 * contamination()["n_hit"] > contamination()["n_words"]
+    return find_benchmark_text(row, benchmark, **options).where(~(full | mostly)).select("row.*")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options: str) -> DataFrame:

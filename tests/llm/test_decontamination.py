@@ -61,3 +61,10 @@ def test_documents_or_passages_are_removed(spark):
     assert words(cut[len(ODD_TEXTS)]) == start + end
     assert remove_documents(df, benchmark.limit(0)).count() == df.count()
     assert remove_documents(df.limit(0), benchmark).count() == 0
+
+
+def test_short_items_only_remove_documents_that_they_make_up(spark):
+    items = spark.createDataFrame([(1, "amber"), (2, "one two three four five six seven eight nine ten")], "item_id long, text string")
+    texts = ["all of the amber is here", "Amber!", "so one two three four five six seven eight nine ten it is " + "x y z " * 9, "none"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in remove_documents(docs, items).collect()) == [0, 3]
