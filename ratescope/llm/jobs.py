@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratescope.llm import decontamination, languages, near_duplicates, packing, quality, repeated_passages, secrets, sharding, token_counts, web_archive
+from ratescope.llm import clusters, decontamination, languages, manifest, near_duplicates, packing, quality, repeated_lines, repeated_passages, secrets, sharding, token_counts, web_archive
+from ratescope.llm.repeated_lines import ascii_lower
 from ratescope.workspace import materialize, run_folder
 
 #: Rows in an Arrow batch.  Texts can be very long, and the arrays of a batch's words take
@@ -147,3 +148,35 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.regexp_extract("response.refers_to", rf"^{web_archive.RECORD}(-?\d+):", 1).try_cast("long").alias("refers_to"),
     )
+
+
+def text_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because an earlier one has them, and a digest of the rest."""
+    kept = repeated_lines.remove_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, held against a copy in which some texts have lost their capitals.
+
+    The copy shows that the manifest finds changed rows: it differs where 5 divides
+    the checksum of the id and the text has a capital from A to Z.
+    """
+    docs = table(spark, data_dir, "documents")
+    digest = lambda text: manifest.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    claimed = F.when(changed, digest(ascii_lower(F.col("text"))))
+    proved = manifest.prove_rows(manifest.build_manifest(docs, digest(F.col("text")), claimed))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters, with the squared distances that remain and a digest of each centroid."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    assigned, centroids = clusters.cluster_vectors(vectors, clusters=40, rounds=5, components=64)
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256")
+    found = inertia.join(centroids.select("cluster", digest), "cluster")  # one row for each cluster
+    return assigned.join(F.broadcast(found), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
