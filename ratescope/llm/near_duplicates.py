@@ -12,8 +12,9 @@ with the band's hub, the document that meets most others in all bands, instead
 of with all of them.  Edited copies are closer to their original than to each
 other, and the original is the hub of most of their bands, so a group of copies
 costs little more than a pair for each member.  Where that leaves a band's
-documents in several classes, all pairs between these are compared as well; in
-crowded bands by their signatures, block by block, before any pair is a row.
+documents in several classes, all pairs between these are compared as well.  In
+crowded bands this happens block by block inside the tasks, which return only
+links that join classes, so results never grow with the square of a group.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ SIMILARITY = 0.8
 COORDINATES, BAND = 128, 4
 #: Two signatures differ from the true similarity by over this with a probability of about 1 in 2000.
 MARGIN = 0.12
-#: Pairs of keys with up to so many documents are joined as rows; larger keys are compared in blocks of ``BLOCK``.
-SMALL, BLOCK = 64, 2048
+#: Pairs of keys with up to so many documents are joined as rows; larger keys are compared in blocks.
+SMALL = 64
+#: A block holds about so many documents, and so many bytes of their elements, at most.
+BLOCK, BLOCK_BYTES = 4096, 32 << 20
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -95,7 +98,11 @@ def band_keys(signatures: np.ndarray, band: int = BAND) -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id``, ``text_key``, ``node`` (equal for equal weighted sets), ``keys`` and ``sketch`` of every row."""
+    """``doc_id``, ``text_key``, ``node`` (equal for equal weighted sets), ``keys``, ``sketch`` and ``elements`` of every row.
+
+    Elements are 32-bit hashes, sorted.  Two documents of a million words share about 200
+    of them by chance, which changes their similarity by 0.0002.
+    """
     schema = T.StructType(
         [
             T.StructField("doc_id", docs.schema[doc_id].dataType),
@@ -103,6 +110,7 @@ def sign_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             T.StructField("node", T.LongType()),
             T.StructField("keys", T.ArrayType(T.LongType())),
             T.StructField("sketch", T.BinaryType()),
+            T.StructField("elements", T.BinaryType()),
         ]
     )
 
@@ -118,8 +126,11 @@ def sign_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             ends = np.concatenate(([0], np.cumsum(worded) * keys.shape[1])).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))
             sketch = [row.tobytes() for row in (signatures & U64(0xFFFF)).astype("<u2")]
+            ranked = np.sort(doc.astype(U64) << U64(32) | elements >> U64(32)).astype("<u4")
+            sets = [part.tobytes() for part in np.split(ranked, np.cumsum(np.bincount(doc, minlength=len(worded)))[:-1])]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(node), lists, pa.array(sketch, pa.binary())], schema.names
+                [b.column(0), b.column(1), pa.array(node), lists, pa.array(sketch, pa.binary()), pa.array(sets[: len(worded)], pa.binary())],
+                schema.names,
             )
 
     return docs.select(doc_id, F.xxhash64(text), text).mapInArrow(sign, schema)
@@ -132,23 +143,24 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((left == right).mean(axis=1) if len(a) else [], pa.float64())
 
 
+def similarity_to_each(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Weighted Jaccard similarity of one sorted array of elements to each of some others."""
+    sizes = np.array([len(x) for x in others])
+    joined = np.concatenate(others)
+    at = np.minimum(np.searchsorted(one, joined), len(one) - 1)
+    both = np.add.reduceat(one[at] == joined, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return both / (len(one) + sizes - both)
+
+
 @F.arrow_udf(T.DoubleType())
 def weighted_jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Exact weighted Jaccard similarity of the shingles of two texts."""
-    sets = []
-    for texts in (a, b):
-        _, elements, doc = shingles(texts)
-        order = np.argsort(doc, kind="stable")
-        sets.append(np.split(elements[order], np.cumsum(np.bincount(doc, minlength=len(texts)))[:-1]))
-    out = []
-    for x, y in zip(*sets, strict=True):
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(both / max(len(x) + len(y) - both, 1))
-    return pa.array(out, pa.float64())
+    """Weighted Jaccard similarity of two documents, each given by its elements."""
+    pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
+    return pa.array([float(similarity_to_each(np.frombuffer(x, "<u4"), [np.frombuffer(y, "<u4")])[0]) for x, y in pairs], pa.float64())
 
 
 def shared_keys(dealt: DataFrame) -> DataFrame:
-    """The different rows of ``key`` and ``node`` whose key has at least two nodes."""
+    """The different rows of ``key``, ``band`` and ``node`` whose key has at least two nodes."""
     shared = dealt.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     # A merge join, since shared keys grow with the documents and are never small for long.
     return dealt.join(shared.select("key").hint("merge"), "key").distinct()
@@ -164,7 +176,7 @@ def add_hubs(members: DataFrame) -> DataFrame:
 
 def place(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of keys whose nodes are in several classes, with their ``root`` and the key's number of ``nodes``."""
-    placed = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    placed = members.join(roots, "node", "left").select("key", "band", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("nodes"))
     return placed.join(mixed.where("low < high").select("key", "nodes"), "key")
 
@@ -176,51 +188,67 @@ def pairs_of_small_keys(placed: DataFrame) -> DataFrame:
     return small.join(other, "key").where("node > b AND root != other").select(F.col("node").alias("a"), "b").distinct()
 
 
-def likely_pairs(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], least: float, best: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Nodes of ``left`` and ``right`` in different classes whose sketches agree in a share of ``least`` or more.
+def links_between(left: dict[str, np.ndarray], right: dict[str, np.ndarray], band: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links of the given similarity that join classes of two blocks, fewer than there are classes.
 
-    Each side has nodes, roots and sketches.  With ``best``, a node of either
-    side only gets the one that agrees most.
+    A block can also be compared with itself.  Both sides have the ``node``, ``root``, ``sketch`` and ``elements`` of documents
+    that agree in ``band``.  Pairs that also agree in an earlier band are left to that.
+    Sketches settle clear cases, elements the others.
     """
-    columns = np.ascontiguousarray(right[2].T)
-    for at in range(0, len(left[0]), 256):
-        nodes, roots, sketches = (x[at : at + 256] for x in left)
-        same = np.zeros((len(nodes), len(right[0])), dtype=np.uint16)
-        for ours, theirs in zip(sketches.T, columns, strict=True):
-            same += ours[:, None] == theirs
-        same[roots[:, None] == right[1]] = 0
-        chosen = same >= max(least * len(columns), 1)
-        if best:
-            top = np.zeros_like(chosen)
-            top[np.arange(len(nodes)), same.argmax(axis=1)] = True
-            top[same.argmax(axis=0), np.arange(len(right[0]))] = True
-            chosen &= top
-        a, b = np.nonzero(chosen)
-        yield nodes[a], right[0][b]
-
-
-def pairs_of_crowded_keys(placed: DataFrame, sides: DataFrame, least: float, best: bool) -> DataFrame:
-    """The likely pairs that share a key of over ``SMALL`` nodes, but not a class.
+    roots = np.concatenate((left["root"], right["root"]))
+    ours, theirs = roots[: len(left["node"])], roots[len(left["node"]) :]
+    columns = right["sketch"]
+    for i, (node, sketch) in enumerate(zip(left["node"].tolist(), left["sketch"], strict=True)):
+        others = np.flatnonzero(theirs != ours[i])
+        if left is right:
+            others = others[others > i]
+        if not len(others):
+            continue
+        equal = columns[others] == sketch
+        agreement = equal.mean(axis=1)
+        likely = agreement >= similarity - MARGIN
+        earlier = equal[likely, : band * BAND].reshape(int(likely.sum()), band, BAND).all(axis=2).any(axis=1)
+        others, agreement = others[likely][~earlier], agreement[likely][~earlier]
+        for sure in (True, False):
+            found = others[(agreement >= similarity + MARGIN) == sure]
+            found = found[theirs[found] != ours[i]]
+            if len(found) and not sure:
+                found = found[similarity_to_each(left["elements"][i], [right["elements"][j] for j in found]) >= similarity]
+            joined, first = np.unique(theirs[found], return_index=True)
+            if len(joined):
+                yield from ((node, int(right["node"][j])) for j in found[first])
+                roots[np.isin(roots, joined)] = ours[i]
+
+
+def links_of_crowded_keys(placed: DataFrame, sides: DataFrame, similarity: float) -> DataFrame:
+    """Links that join the classes in keys of over ``SMALL`` nodes.
 
     A key's nodes are dealt into blocks, and every two blocks meet in one
     group, so no task holds more than two blocks at a time.
     """
-    blocks = F.ceil(F.col("nodes") / BLOCK)
-    crowded = placed.where(F.col("nodes") > SMALL).withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    met = crowded.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    met = met.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "root")
-    met = met.join(sides.select("node", "sketch"), "node")
+    crowded = placed.where(F.col("nodes") > SMALL).join(sides.select("node", "sketch", "elements"), "node")
+    sizes = placed.where(F.col("nodes") > SMALL).join(sides.select("node", F.octet_length("elements").alias("bytes")), "node")
+    sizes = sizes.groupBy("key").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("blocks"))
+    crowded = crowded.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = crowded.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "band", "block", "node", "root", "sketch", "elements")
 
     def compare(group: pa.Table) -> pa.Table:
-        node, root, block = (group[c].to_numpy() for c in ("node", "root", "block"))
-        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), "<u2").reshape(len(node), -1)
-        low, high = (block == group[c][0].as_py() for c in ("i", "j"))
-        left, right = ((node[x], root[x], sketch[x]) for x in (low, high))
-        found = list(likely_pairs(left, right, least, best)) if low.any() and high.any() else []
-        a, b = (np.concatenate([np.empty(0, np.int64), *(f[k] for f in found)]) for k in (0, 1))
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+        block = group["block"].to_numpy()
+
+        def side(name: str) -> dict[str, np.ndarray]:
+            part = group.filter(pa.array(block == group[name][0].as_py()))
+            sketches = np.frombuffer(b"".join(part["sketch"].to_pylist()), "<u2").reshape(len(part), -1)
+            elements = [np.frombuffer(x, "<u4") for x in part["elements"].to_pylist()]
+            return {"node": part["node"].to_numpy(), "root": part["root"].to_numpy(), "sketch": sketches, "elements": elements}
+
+        left = side("i")
+        right = left if group["i"][0] == group["j"][0] else side("j")
+        links = list(links_between(left, right, group["band"][0].as_py(), similarity))
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
-    return met.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return met.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def join_classes(roots: DataFrame, links: DataFrame, folder: str) -> DataFrame:
@@ -251,39 +279,30 @@ def near_duplicate_classes(
     session's checkpoint folder by default).
     """
     folder = work_dir or run_folder(docs.sparkSession, "near_duplicates")
-    signed = materialize(sign_documents(docs, doc_id, text), f"{folder}/signed")
-    members = materialize(shared_keys(signed.select("node", F.explode("keys").alias("key"))), f"{folder}/shared")
+    # Row numbers pick one of the rows that share a node; there can be very many of these.
+    signed = materialize(sign_documents(docs, doc_id, text).withColumn("row", F.monotonically_increasing_id()), f"{folder}/signed")
+    members = materialize(shared_keys(signed.select("node", F.posexplode("keys").alias("band", "key"))), f"{folder}/shared")
     members = materialize(add_hubs(members), f"{folder}/members")
-    nodes = members.select("node").distinct()
-    sides = signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min_by(F.struct("sketch", "text_key"), "text_key").alias("s"))
-    sides = materialize(sides.select("node", "s.*"), f"{folder}/sides")
-    side = lambda name: sides.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("text_key").alias(f"text_key_{name}"))
+    chosen = signed.groupBy("node").agg(F.min("row").alias("row")).join(members.select("node").distinct(), "node", "left_semi")
+    sides = materialize(signed.join(chosen.select("row"), "row").select("node", "sketch", "elements"), f"{folder}/sides")
+    side = lambda name, *columns: sides.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
     def link(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that are similar.  Signatures settle clear cases; the texts themselves are compared for the others."""
-        both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("agreement", _agreement("sketch_a", "sketch_b"))
-        likely = both.where(F.col("agreement") >= similarity - MARGIN)
-        likely = materialize(likely.select("a", "b", "text_key_a", "text_key_b", "agreement"), f"{folder}/{name}/likely")
+        """The pairs that are similar.  Signatures settle clear cases; elements are compared for the others."""
+        both = pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b").withColumn("agreement", _agreement("sketch_a", "sketch_b"))
+        likely = materialize(both.where(F.col("agreement") >= similarity - MARGIN).select("a", "b", "agreement"), f"{folder}/{name}")
         sure = F.col("agreement") >= similarity + MARGIN
-        unclear = likely.where(~sure)
-        wanted = unclear.select(F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct()
-        texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(wanted.hint("merge"), "text_key", "left_semi")
-        texts = materialize(texts.dropDuplicates(["text_key"]), f"{folder}/{name}/texts")
-        body = lambda x: texts.select(F.col("text_key").alias(f"text_key_{x}"), F.col("text").alias(f"text_{x}"))
-        close = unclear.join(body("a"), "text_key_a").join(body("b"), "text_key_b").where(weighted_jaccard("text_a", "text_b") >= similarity)
+        unclear = likely.where(~sure).join(side("a", "elements"), "a").join(side("b", "elements"), "b")
+        close = unclear.where(weighted_jaccard("elements_a", "elements_b") >= similarity)
         return likely.where(sure).select("a", "b").union(close.select("a", "b"))
 
     to_hubs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     roots = connect(link(to_hubs, "hubs"), f"{folder}/classes")
     # Two documents can be alike though neither is like the hub.
     placed = materialize(place(members, roots), f"{folder}/placed")
-    likely = similarity - MARGIN
-    # The most similar ones first: they join most of a crowd, which leaves few pairs between classes.
-    between = pairs_of_small_keys(placed).union(pairs_of_crowded_keys(placed, sides, likely, best=True)).distinct()
-    roots = join_classes(roots, link(between, "between"), f"{folder}/between")
-    crowded = place(placed.where(F.col("nodes") > SMALL).select("key", "node"), roots)
-    rest = pairs_of_crowded_keys(crowded, sides, likely, best=False)
-    roots = join_classes(roots, link(rest, "rest"), f"{folder}/rest")
+    roots = join_classes(roots, link(pairs_of_small_keys(placed), "between"), f"{folder}/joined")
+    crowded = materialize(place(placed.where(F.col("nodes") > SMALL).select("key", "band", "node"), roots), f"{folder}/crowded")
+    roots = join_classes(roots, links_of_crowded_keys(crowded, sides, similarity), f"{folder}/uncrowded")
 
     rows = signed.select("doc_id", "text_key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "text_key")).alias("first")
