@@ -40,6 +40,14 @@ def t_test_p_value(r: Column, n: Column) -> Column:
     return F.when(r.isNotNull() & (n >= 3), beta)
 
 
+def normal_p_value(z: Column) -> Column:
+    """Two-sided probability of ``z`` or more under the standard normal distribution; null for a null."""
+    erfc = F.call_function(
+        "java_method", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.coalesce(F.abs(z), F.lit(0.0)) / F.sqrt(F.lit(2.0))
+    )
+    return F.when(z.isNotNull(), erfc.cast("double"))
+
+
 def bonferroni(p: Column, m: Column | int) -> Column:
     """``min(1, p * m)``; null when ``p`` is null."""
     mm = m if isinstance(m, Column) else F.lit(m)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratescope.functions.validity import plain_postal_code
 from ratescope.operators import outcomes as O
+from ratescope.operators import places as G
 from ratescope.operators.relational import filter_by_keys
 from ratescope.sources.tables import read_table
 from ratescope.workspace import materialize, run_folder
@@ -70,7 +71,30 @@ def normalized_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Communities and bed usage per zip, written once since the searches read them several times."""
+    folder = run_folder(spark, "places")
+    places = G.communities(read_table(spark, data_dir, "businesses"))
+    return materialize(places, f"{folder}/communities"), materialize(outcome_by_zip(spark, data_dir), f"{folder}/usage")
+
+
+def nearest_hospital_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every community with venues and the bed usage of its nearest hospital
+    zip, so that communities without a hospital can enter the study."""
+    return G.nearest_usage(*_places(spark, data_dir))
+
+
+def bed_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places whose hospitals, together with those of the five nearest other
+    places, are fuller or emptier than elsewhere.  A negative usage comes from
+    an unrecognised missing value, so such places are left out."""
+    places, usage = _places(spark, data_dir)
+    return G.usage_clusters(G.hospital_places(places, usage.where("mean_usage >= 0")))
+
+
 __all__ = [
+    "bed_usage_clusters",
+    "nearest_hospital_usage",
     "normalized_postal_code",
     "over_capacity_spells",
     "record_usage_ratio",

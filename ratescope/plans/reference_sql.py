@@ -227,6 +227,38 @@ runs AS (
 SELECT hospital_pk, min(week) AS start_week, max(week) AS end_week, count(*) AS n_weeks, max(ratio) AS peak_ratio
 FROM runs GROUP BY hospital_pk, run"""
 
+_COMMUNITIES = _RECORDS + """,
+communities AS (
+  SELECT zip5, avg(latitude) AS lat, avg(longitude) AS lon FROM (
+    SELECT *, nullif(regexp_extract(postal_code, '^\\s*([0-9]{5})(\\s*|-.*)$', 1), '') AS zip5 FROM businesses)
+  WHERE zip5 IS NOT NULL GROUP BY zip5),
+hospital_zips AS (SELECT zip5 AS hospital_zip, lat AS hlat, lon AS hlon, mean_usage FROM communities JOIN outcome ON zip = zip5)"""
+
+
+def _km(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
+    return f"""2 * 6371 * asin(sqrt(least(1, pow(sin(radians({other_lat} - {lat}) / 2), 2)
+      + cos(radians({lat})) * cos(radians({other_lat})) * pow(sin(radians({other_lon} - {lon}) / 2), 2))))"""
+
+
+NEAREST_HOSPITAL_USAGE = f"""WITH {_COMMUNITIES},
+pairs AS (
+  SELECT zip5, hospital_zip, mean_usage, CASE WHEN zip5 = hospital_zip THEN 0 ELSE {_km("lat", "lon", "hlat", "hlon")} END AS distance_km
+  FROM communities LEFT JOIN hospital_zips ON true)
+SELECT zip5, hospital_zip, distance_km, mean_usage FROM pairs
+QUALIFY row_number() OVER (PARTITION BY zip5 ORDER BY zip5 = hospital_zip DESC, round(distance_km, 6), hospital_zip) = 1"""
+BED_USAGE_CLUSTERS_GROUPS = f"""WITH {_COMMUNITIES},
+places AS (SELECT * FROM hospital_zips WHERE mean_usage >= 0),
+pairs AS (
+  SELECT a.hospital_zip AS zip, a.mean_usage, b.mean_usage AS other,
+         row_number() OVER (PARTITION BY a.hospital_zip ORDER BY a.hospital_zip = b.hospital_zip DESC,
+           round({_km("a.hlat", "a.hlon", "b.hlat", "b.hlon")}, 6), b.hospital_zip) AS rnk
+  FROM places a CROSS JOIN places b),
+total AS (SELECT count(*) AS n, avg(mean_usage) AS m, stddev_pop(mean_usage) AS s FROM places)
+SELECT zip, any_value(mean_usage) AS mean_usage, avg(other) AS group_usage,
+       CASE WHEN any_value(n) >= 7 AND any_value(s) > 1e-12
+            THEN (avg(other) - any_value(m)) / (any_value(s) * sqrt((any_value(n) - 6) / (6.0 * (any_value(n) - 1)))) END AS z
+FROM pairs CROSS JOIN total WHERE rnk <= 6 GROUP BY zip"""
+
 _TYPED_REPORTS = f"""body AS (SELECT * FROM hospital_reports WHERE NOT ({_HEADER})),
 typed AS (
   SELECT hospital_pk,
