@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratescope.operators import local_favorites as V
 from ratescope.operators import predict as P
 from ratescope.operators import ratings as R
 from ratescope.operators import similarity as S
@@ -106,6 +107,16 @@ def rating_kcore(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_kcore(R.latest_rating(_reviews(spark, data_dir)))
 
 
+def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-rated local venues for the users whom collaborative filtering
+    leaves out because they have too few prepared ratings."""
+    folder = run_folder(spark, "cold_start")
+    latest = materialize(R.latest_rating(_reviews(spark, data_dir)), f"{folder}/ratings")
+    kept = R.filter_user_support(R.filter_item_support(latest)).select("user_id")
+    served = latest.select("user_id").distinct().join(kept, "user_id", "left_anti")
+    return V.recommend_local_favorites(latest, read_table(spark, data_dir, "businesses"), served)
+
+
 # --- user-based, watched users ----------------------------------------------
 
 def co_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,16 @@ WHERE rnk <= 10"""
 
 LATEST_RATING = f"WITH {_LATEST} SELECT user_id, item_id, rating FROM latest"
 LATEST_RATING_WITH_DATE = f"WITH {_LATEST} SELECT user_id, item_id, rating, date FROM latest"
+COLD_START_RECOMMENDATIONS = f"""WITH {_PREPARED},
+own AS (SELECT user_id, item_id FROM latest WHERE user_id NOT IN (SELECT user_id FROM prepared)),
+cities AS (SELECT DISTINCT user_id, city, state FROM own JOIN businesses ON business_id = item_id),
+venues AS (
+  SELECT business_id AS item_id, city, state, avg(rating) AS mean_rating
+  FROM businesses JOIN latest ON business_id = item_id WHERE is_open = 1 GROUP BY ALL HAVING count(*) >= 30)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(mean_rating, 12) DESC, item_id) AS rank, item_id, mean_rating
+FROM cities JOIN venues USING (city, state)
+WHERE NOT EXISTS (SELECT 1 FROM own WHERE own.user_id = cities.user_id AND own.item_id = venues.item_id)
+QUALIFY rank <= 10"""
 ITEM_RATER_COUNTS = (
     f"WITH {_LATEST} SELECT item_id, count(*) AS n_users, avg(rating) AS mean_rating FROM latest GROUP BY item_id"
 )

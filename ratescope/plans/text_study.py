@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratescope.functions.stats import bonferroni, t_test_p_value
 from ratescope.operators import association as A
 from ratescope.operators import lexicon as L
+from ratescope.operators import prediction as P
 from ratescope.operators.relational import filter_by_keys
 from ratescope.plans.bed_usage import outcome_by_zip, weekly_bed_usage_by_zip
 from ratescope.sources.tables import read_table
@@ -144,6 +145,25 @@ def weekly_term_outcome_association(spark: SparkSession, data_dir: str) -> DataF
     return tests.select("postal_code", "term", "n", "r", p.alias("p_value"), bonferroni(p, family).alias("p_adjusted"))
 
 
+def _hits_and_outcomes(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Term usage where terms occur, the outcomes of postal codes with reviews, and the terms.
+
+    Negative outcomes come from an unrecognised missing value and are left out.
+    """
+    reviews, businesses, lexicon = _inputs(spark, data_dir)
+    folder = run_folder(spark, job)
+    hits = materialize(L.term_usage(reviews, businesses, lexicon).select(F.col("postal_code").alias("point"), "term", "usage"), f"{folder}/usage")
+    outcomes = A.outcome_groups(outcome_by_zip(spark, data_dir), L.docs_per_group(reviews, businesses)).where("outcome >= 0")
+    outcomes = materialize(outcomes.withColumnRenamed("zip", "point"), f"{folder}/outcomes")
+    return hits, outcomes, L.prepare_lexicon(lexicon)
+
+
+def predict_bed_usage_from_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the food vocabulary of a community as a whole predicts its
+    hospital bed usage, each community predicted from the others."""
+    return P.predict_left_out(*_hits_and_outcomes(spark, data_dir, "usage_model")).withColumnRenamed("point", "zip")
+
+
 def term_outcome_association(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Correlation, p-value and Bonferroni-corrected p-value of every term;
     written as the association table and read back."""

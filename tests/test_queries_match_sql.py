@@ -27,6 +27,7 @@ CASES = [
     ("item_rater_counts", recommender.item_rater_counts, sql.ITEM_RATER_COUNTS),
     ("filter_item_support", recommender.filter_item_support, sql.FILTER_ITEM_SUPPORT),
     ("filter_user_support", recommender.filter_user_support, sql.FILTER_USER_SUPPORT),
+    ("cold_start_recommendations", recommender.cold_start_recommendations, sql.COLD_START_RECOMMENDATIONS),
     ("prepare_ratings", recommender.prepare_ratings, sql.PREPARE_RATINGS),
     ("target_user_ratings", recommender.target_user_ratings, sql.TARGET_USER_RATINGS),
     ("center_by_user", recommender.center_by_user, sql.CENTER_BY_USER),
