@@ -24,8 +24,8 @@ from ratescope.workspace import materialize, run_folder
 BUCKETS = 1 << 13
 #: Labelled rows that the text model is fitted on, about so many for each language.
 TRAINING_ROWS = 20_000
-#: Languages in the model at most, the most frequent labels first.
-MOST_LANGUAGES = 200
+#: A language needs so many labelled texts to enter the model.  Codes have two or three letters, so there are 18,278 at most.
+LEAST_TEXTS = 5
 #: Neighbouring trigrams depend on each other; a text counts as so many independent ones at most.
 INDEPENDENT = 60
 #: How often a declared language is right.
@@ -65,35 +65,41 @@ class TextModel:
         return score / score.sum(axis=1, keepdims=True)
 
 
+def language_code(label: Column) -> Column:
+    """A label's language in lower case, without script or region: ``en`` for ``en-US``, ``zh`` for ``zh_Hans``."""
+    return F.regexp_replace(F.lower(F.trim(label)), "^([a-z]{2,3})[-_].*$", "$1")
+
+
 def fit_text_model(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> TextModel:
     """Count byte trigrams by language on a sample of about ``rows`` texts for each.
 
-    Labels are two or three letters in any case; other rows are left out.  The
-    sample is chosen by a hash of the text.
+    Labels are codes of two or three letters in any case, with or without script
+    and region; other rows are left out, and so are languages with under
+    ``LEAST_TEXTS`` texts.  The sample is chosen by a hash of the text.
     """
-    label = F.lower(F.trim(lang))
+    label = language_code(F.col(lang))
     known = labelled.select(label.alias("lang"), F.col(text).alias("text")).where(label.rlike("^[a-z]{2,3}$") & F.col(text).isNotNull())
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = known.groupBy("lang").count().where(F.col("count") >= LEAST_TEXTS).collect()
     if not counts:
         return TextModel(["und"], np.zeros((1, BUCKETS)))
     languages = sorted(r["lang"] for r in counts)
-    chosen = F.lit(False)
-    for r in counts:
-        part = min(1.0, rows / r["count"])
-        chosen = chosen | ((F.col("lang") == r["lang"]) & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(1_000_000 * part)))
+    parts = [(r["lang"], int(1_000_000 * min(1.0, rows / r["count"]))) for r in counts]
+    parts = F.broadcast(labelled.sparkSession.createDataFrame(parts, "lang string, part int"))
+    chosen = known.join(parts, "lang").where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < F.col("part")).select("lang", "text")
+    number = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BUCKETS), np.int64)
         for b in batches:
             buckets, first, last = _trigrams(b.column(1))
             for name, at, end in zip(b.column(0).to_pylist(), first, last, strict=True):
-                total[languages.index(name)] += np.bincount(buckets[at:end], minlength=BUCKETS)
+                total[number[name]] += np.bincount(buckets[at:end], minlength=BUCKETS)
         which, bucket = np.nonzero(total)
         yield pa.RecordBatch.from_arrays(
             [pa.array(which.astype(np.int32)), pa.array(bucket.astype(np.int32)), pa.array(total[which, bucket])], ["lang", "bucket", "n"]
         )
 
-    sums = known.where(chosen).mapInArrow(count, "lang int, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    sums = chosen.mapInArrow(count, "lang int, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = np.ones((len(languages), BUCKETS))
     found = sums.toPandas()  # at most languages times buckets rows
     table[found["lang"], found["bucket"]] += found["n"]
@@ -138,7 +144,7 @@ def identify_languages(texts: DataFrame, model: TextModel, ids: list[str], work_
 
     rows = texts.select(
         F.struct(*(F.col(f"`{c}`") for c in ids)).alias("ids"),
-        F.lower("declared").alias("declared"),
+        language_code(F.col("declared")).alias("declared"),
         *(c.alias(k) for k, c in address_levels(F.col("host")).items()),
         score("text").alias("p"),
     )

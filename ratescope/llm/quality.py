@@ -23,6 +23,8 @@ from ratescope.workspace import materialize, run_folder
 LINE_SHARE, LINE_DOCUMENTS = 0.02, 20
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
+#: Words that a document needs, before and after lines are removed.
+LEAST_WORDS = 50
 
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -109,7 +111,7 @@ def measure_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             yield pa.RecordBatch.from_arrays([*b.columns[:3], *_measure(b.column(3))], schema.names)
 
     found = docs.select(doc_id, F.xxhash64(host), F.xxhash64(text), text).mapInArrow(measure, schema)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return found.withColumn("base_failed", failed)
 
 
@@ -152,7 +154,7 @@ def judge_documents(
     """The measures of every document with the verdict ``kept``.
 
     A document is kept unless ``base_failed``, or unless it is depleted: under
-    ``LEAST_LEFT`` of its words are left without the lines to remove
+    ``LEAST_LEFT`` of its words, or under ``LEAST_WORDS`` words, are left without the lines to remove
     (``removed_lines``, with ``removed_words`` words; null if there are none).
     One row per row of ``docs``, repeated or not; other columns play no part,
     and an empty table gives no rows.  The measures are written under
@@ -167,7 +169,7 @@ def judge_documents(
     return (
         measured.drop("lines", "line_words")
         .join(removed, ["host_key", "text_key"], "left")
-        .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_LEFT * F.col("n_words")))
+        .withColumn("kept", ~F.col("base_failed") & (left >= F.greatest(F.lit(LEAST_WORDS), LEAST_LEFT * F.col("n_words"))))
     )
 
 

@@ -34,13 +34,13 @@ class Rule:
 #: What stands between the runs of a key: line breaks, also escaped ones, indents, quotes and marks of quoted lines.
 _GAP = r"""(?:\\+[nrt]|(?!-----)[\s"'`\\+,;.>|#*-])*+"""
 _RUN = r"(?:[A-Za-z0-9+/]|\\/)"
-#: Behind the first line of a private key: all up to its last line.  Where that is missing, headers, long runs and
-#: whole lines of base64, and a last short run that isn't a word of a sentence.
+#: Behind the first line of a private key: headers, long runs and whole lines of base64, a last short run that isn't a
+#: word of a sentence, and the key's last line.  Other text between the first and the last line isn't part of a key.
 _KEY_BODY = (
-    r"(?:(?:[^-]++|-{1,4}+(?!-))*+-{5,}END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?:{_GAP}[A-Za-z][A-Za-z0-9-]*+: (?:(?!\\n|-----|{_RUN}{{20}})[^\r\n])*+)*+"
+    rf"(?:(?:{_GAP}[A-Za-z][A-Za-z0-9-]*+: (?:(?!\\n|-----|{_RUN}{{20}})[^\r\n])*+)*+"
     rf"(?:{_GAP}{_RUN}{{20,}}+=*+|\r?\n[ \t]*+{_RUN}++=*+(?![^\r\n]))++"
     rf"(?:(?!\s*\n\s*\n){_GAP}(?![A-Z]?[a-z]*[ ,.;:!?]){_RUN}++=*+)?)?"
+    rf"(?:{_GAP}(?:{_RUN}++=*+{_GAP})?-----END [A-Z ]*PRIVATE KEY-----)?"
 )
 
 #: The formats are those that the issuers document.
@@ -79,7 +79,11 @@ class Scanner:
                     if len(match[rule.group]) >= rule.least:
                         spans.append((rule.kind, at, match.end()))
         if spans and len(data) > len(text):
-            spans = [(kind, len(data[:start].decode()), len(data[:end].decode())) for kind, start, end in spans]
+            chars, done, place = 0, 0, {}
+            for at in sorted({x for _, *ends in spans for x in ends}):
+                chars += len(data[done:at].decode())
+                done, place[at] = at, chars
+            spans = [(kind, place[start], place[end]) for kind, start, end in spans]
         return spans
 
 

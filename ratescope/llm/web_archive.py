@@ -31,7 +31,9 @@ def plan_captures(pages: DataFrame, page_id: str = "page_id", url: str = "url",
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
     largest ``page_id`` keeps its payload; ``refers_to`` of the others is its
-    id.  A null html is an empty payload, a null url an empty one.
+    id.  A null html is an empty payload, a null url an empty one.  Captures are
+    named by ``page_id``: rows that share one, or lack one, become one capture
+    when the archives are read again.
     """
     payload = F.coalesce(html, F.lit("")).cast("binary")
     rows = pages.select(
@@ -117,13 +119,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         held = 0
-        head, parts, size, need = b"", [], 0, 0
+        head, parts, size, need, open_file = b"", [], 0, 0, None
 
         def batch() -> pa.RecordBatch:
             kinds = [*[pa.string()] * 6, pa.int64(), pa.string(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], RECORDS.names)
 
-        for piece in (p.as_py() for b in batches for p in b.column(0)):
+        for piece, file in (p for b in batches for p in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True)):
+            if head and file != open_file:
+                raise ValueError("An archive ends within a record")
+            open_file = file
             if head:
                 parts.append(piece)
                 size += len(piece) + len(END)
@@ -145,7 +150,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             yield batch()
 
     pieces = spark.read.option("lineSep", END).text(path)
-    return pieces.select(F.col("value").cast("binary")).mapInArrow(assemble, RECORDS)
+    return pieces.select(F.col("value").cast("binary"), F.xxhash64("_metadata.file_path").alias("file")).mapInArrow(assemble, RECORDS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

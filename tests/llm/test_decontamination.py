@@ -37,11 +37,12 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("words_per_pass", [10**6, 60])
-def test_hits_equal_a_plain_search(spark, words_per_pass):
+@pytest.mark.parametrize("words_in_memory", [10**6, 60])
+def test_hits_equal_a_plain_search(spark, words_in_memory):
+    """A benchmark of over 60 words is joined instead of held in memory."""
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     df = table(spark, TEXTS)
-    found = find_benchmark_text(df, benchmark, words_per_pass=words_per_pass)
+    found = find_benchmark_text(df, benchmark, words_in_memory=words_in_memory)
     rows = found.select("doc_id", *(c.alias(k) for k, c in contamination().items())).collect()
     assert len(rows) == df.count()
     for r in rows:
@@ -59,6 +60,9 @@ def test_documents_or_passages_are_removed(spark):
     assert all(cut[i] == t for i, t in enumerate(TEXTS) if i in clean)
     start, end = (words(prose(s, 40)) for s in (50, 51))
     assert words(cut[len(ODD_TEXTS)]) == start + end
+    for options in ({}, {"words_in_memory": 10}):
+        both = [remove(df, benchmark, **options).orderBy("doc_id", "shard").collect() for remove in (remove_documents, remove_passages)]
+        assert both == [kept.orderBy("doc_id", "shard").collect(), remove_passages(df, benchmark).orderBy("doc_id", "shard").collect()]
     assert remove_documents(df, benchmark.limit(0)).count() == df.count()
     assert remove_documents(df.limit(0), benchmark).count() == 0
 

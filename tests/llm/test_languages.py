@@ -35,6 +35,17 @@ def test_held_out_accuracy_and_evidence(spark):
     assert identify_languages(df.limit(0), model, ["page_id"]).count() == 0
 
 
+def test_labels_with_regions_and_many_languages(spark):
+    """All languages with enough texts enter the model, however many; region and script don't matter."""
+    codes = [a + b for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
+    rows = [(f"{code * 3} {i}", f"{code}{suffix}") for code in codes for i, suffix in enumerate(["", "-US", "_Latn_X", "-419", ""])]
+    rows += [("few", "zz-ZZ"), ("none", "n/a")]
+    model = fit_text_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == codes
+    df = spark.createDataFrame([(1, None, "PA-Guru", "h")], "id long, text string, declared string, host string")
+    assert identify_languages(df, model, ["id"]).first().lang == "pa"
+
+
 def test_no_labels(spark):
     model = fit_text_model(spark.createDataFrame([], "text string, lang string"))
     df = spark.createDataFrame([(1, "some text", None, "h")], "id long, text string, declared string, host string")

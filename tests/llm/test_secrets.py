@@ -65,6 +65,21 @@ def test_private_keys_are_found_whole():
     ]
 
 
+def test_text_between_the_lines_of_a_key_stays():
+    """A text that explains both lines of a made-up key holds no key."""
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    prose = " is how a key begins. Many lines of letters follow, which nobody should read.\n\nThe last line is " * 9
+    scanner = Scanner(RULES)
+    assert scanner.find(f"{begin}{prose}{end}") == [("private_key", 0, len(begin))]
+    assert scanner.find(f"{begin}\n{end}") == [("private_key", 0, len(begin) + 1 + len(end))]
+
+
+def test_places_in_texts_beyond_ascii():
+    text = "é東 token=abcdef123 🙂 " * 3000  # made up
+    found = Scanner(RULES).find(text)
+    assert len(found) == 3000 and all(text[s:e] == "token=abcdef123" for _, s, e in found)
+
+
 def test_no_part_of_a_private_key_is_left(spark):
     texts = [f"secret = {made_up_key(end=end, lines=n)}\n\nThat was it." for end in (True, False) for n in (1, 3, 50)]
     out = [r.text for r in mask_secrets(table(spark, texts)).where("doc_id is not null").collect()]

@@ -49,3 +49,13 @@ def test_a_cut_archive_is_an_error(spark, scratch_dir):
     Path(scratch_dir, "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 50\r\n\r\nabc"))
     with pytest.raises(Exception, match="ends within a record"):
         read_records(spark, scratch_dir).count()
+
+
+def test_a_cut_archive_takes_no_records_of_the_next_file(spark, scratch_dir):
+    """All files go to one task, where a record that lacks its end could go on in the next file."""
+    record = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    for i in range(20):
+        whole = record * 2 if i != 7 else record + b"WARC/1.1\r\nContent-Length: 60\r\n\r\nabc"
+        Path(scratch_dir, f"{i:02}.warc.gz").write_bytes(gzip.compress(whole))
+    with pytest.raises(Exception, match="ends within a record"):
+        read_records(spark, scratch_dir).coalesce(1).collect()
