@@ -389,98 +389,80 @@ def all_pairs_top_k(
     return top_k_neighbors(candidates.withColumnRenamed("row_id", row), key=row, k=k)
 
 
-def _signatures(scaled: DataFrame, tables: int, bits: int) -> DataFrame:
-    """``row_id, t, sig``: the ``bits``-bit SimHash signature of every row in every table."""
-    planes = tables * bits
-    sign = F.when(F.pmod(F.xxhash64("col_id", "h"), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-    proj = (
-        scaled.select("row_id", "col_id", "cs", F.explode(F.sequence(F.lit(0), F.lit(planes - 1))).alias("h"))
-        .groupBy("row_id", "h")
-        .agg(F.sum(F.col("cs") * sign).alias("p"))
-    )
-    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(h % {bits} AS INT))")
-    return proj.groupBy("row_id", F.floor(F.col("h") / bits).cast("int").alias("t")).agg(
-        F.sum(F.when(F.col("p") > 0, bit).otherwise(F.lit(0).cast("long"))).alias("sig")
-    )
-
-
-def _tables_needed(signatures: DataFrame, nearest: DataFrame, recall: float) -> int | None:
-    """How many tables bring the share of ``nearest`` pairs that meet in a bucket to ``recall``; None if all don't."""
-    a = signatures.select(F.col("row_id").alias("anchor"), "t", "sig")
-    b = signatures.select(F.col("row_id").alias("cand"), "t", "sig")
-    met = nearest.join(a, "anchor").join(b, ["cand", "t", "sig"]).groupBy("anchor", "cand").agg(F.min("t").alias("t"))
-    counts = {r["t"]: r["count"] for r in met.groupBy("t").count().collect()}
-    wanted, found = recall * nearest.count(), 0
-    for t in sorted(counts):
-        found += counts[t]
+def _least_common_limit(scaled: DataFrame, counts: DataFrame, nearest: DataFrame, recall: float) -> int | None:
+    """How common a column may be so that the share ``recall`` of the ``nearest`` pairs has one at most that common; None without pairs."""
+    side = lambda name: scaled.select(F.col("row_id").alias(name), "col_id")
+    shared = nearest.join(side("anchor"), "anchor").join(side("cand"), ["cand", "col_id"]).join(counts, "col_id")
+    least = shared.groupBy("anchor", "cand").agg(F.min("n").alias("n")).groupBy("n").count().orderBy("n").collect()
+    wanted, found = recall * sum(r["count"] for r in least), 0
+    for r in least:
+        found += r["count"]
         if found >= wanted:
-            return t + 1
+            return r["n"]
     return None
 
 
+def _pairs_by_rare_columns(scaled: DataFrame, counts: DataFrame, limit: int) -> DataFrame:
+    """All pairs that share a column of at most ``limit`` rows, with overlap and dot product over all columns.
+
+    Products over rare columns are summed by pair.  Those over common columns,
+    of which a row has few, are added to these pairs alone.
+    """
+    entries = scaled.join(counts, "col_id")
+    rare = entries.where(F.col("n") <= limit)
+    side = lambda name: rare.select("col_id", F.col("row_id").alias(name), F.col("cs").alias(f"cs_{name}"), F.col("nsq").alias(f"ns{name}"))
+    pairs = side("a").join(side("c"), "col_id").where("a < c").groupBy("a", "c").agg(
+        F.count(F.lit(1)).alias("overlap"), F.sum(F.col("cs_a") * F.col("cs_c")).alias("dot"), F.max("nsa").alias("nsa"), F.max("nsc").alias("nsc")
+    )
+    common = entries.where(F.col("n") > limit).groupBy("row_id").agg(F.map_from_entries(F.collect_list(F.struct("col_id", "cs"))).alias("common"))
+    for name in ("a", "c"):
+        pairs = pairs.join(common.select(F.col("row_id").alias(name), F.col("common").alias(f"common_{name}")), name, "left")
+    both = F.array_intersect(F.map_keys("common_a"), F.map_keys("common_c"))
+    more = F.aggregate(both, F.lit(0.0), lambda total, c: total + F.col("common_a")[c] * F.col("common_c")[c])
+    return pairs.select(
+        F.col("a").alias("anchor"),
+        F.col("c").alias("cand"),
+        (F.col("overlap") + F.coalesce(F.size(both), F.lit(0))).alias("overlap"),
+        (F.col("dot") + F.coalesce(more, F.lit(0.0))).alias("dot"),
+        "nsa",
+        "nsc",
+    )
+
+
 def approx_top_k(
     ratings: DataFrame,
     row: str,
     col: str,
     k: int = DEFAULT_K,
     min_overlap: int = 1,
-    rows_per_block: int = 2048,
     recall: float = 0.95,
-    most_tables: int = 24,
     sample_rows: int = 300,
+    worth: float = 0.9,
 ) -> DataFrame:
     """Approximate top-``k`` cosine neighbours of every row, exact sims.
 
-    Random-hyperplane (SimHash) signatures put rows with similar centred
-    vectors in the same bucket with high probability, and rows are compared
-    only within shared buckets (a large bucket is split into sub-blocks, all
-    of whose pairs are still compared).  Signatures start with as many bits
-    as give buckets of about ``rows_per_block`` rows.  The exact neighbours
-    of about ``sample_rows`` rows then tell how many independent tables find
-    the share ``recall`` of them; if ``most_tables`` don't, signatures get
-    shorter, down to a single bucket, where the result is exact.  Each
-    hyperplane is a hash of (plane, column id), so no random matrix is
-    stored or broadcast.  Every returned pair qualifies and carries its exact
-    similarity.
+    Most of the work of comparing all rows goes into the few columns that very
+    many rows have, and most near neighbours share a rarer one as well.  So
+    only rows that share a column up to some frequency are compared.  The exact
+    neighbours of about ``sample_rows`` rows tell how frequent it has to be to
+    find the share ``recall`` of them.  If that takes more than ``worth`` times the
+    comparisons of all pairs, as in small dense matrices, all pairs are
+    compared, and the result is exact.
 
     Output: ``row, neighbor_id, sim`` with at most ``k`` rows per ``row``.
     """
     scaled = _scaled_rows(ratings, row, col)
     rows = scaled.select("row_id").distinct()
     n_rows = rows.count()
-    bits = max(0, int(round(math.log2(max(n_rows / max(rows_per_block, 1), 1.0)))))
-    sig = rows.select("row_id", F.lit(0).alias("t"), F.lit(0).cast("long").alias("sig"))
-    if bits:
-        step = max(1, n_rows // sample_rows)
-        anchors = rows.where(F.pmod(F.xxhash64("row_id"), F.lit(step)) == 0).select(F.col("row_id").alias(row))
-        exact = _with_sim(_anchored_pairs(ratings, row, col, anchors, with_sim=True), min_overlap)
-        nearest = top_k_neighbors(exact, "anchor", k, "cand").select("anchor", "cand").checkpoint()
-    while bits:
-        signed = _signatures(scaled, most_tables, bits).checkpoint()
-        tables = _tables_needed(signed, nearest, recall)
-        if tables:
-            sig = signed.where(F.col("t") < tables)
-            break
-        bits -= 1
-    grp = (F.col("t").cast("long") * F.lit(1 << max(bits, 1)) + F.col("sig")).alias("grp")
-    buckets = sig.select("row_id", "t", grp)
-    sizes = buckets.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
-    assign = buckets.join(sizes, "grp").select(
-        "row_id",
-        "grp",
-        F.greatest(F.ceil(F.col("size") / F.lit(rows_per_block)), F.lit(1)).cast("int").alias("n_sub"),
-        F.col("t"),
-    )
-    assign = assign.select(
-        "row_id",
-        "grp",
-        F.pmod(F.xxhash64("row_id", "t"), F.col("n_sub")).cast("int").alias("sub"),
-        "n_sub",
-    )
-    candidates = (
-        _blocked_candidates(scaled, assign, k, min_overlap)
-        .groupBy("row_id", "neighbor_id")
-        .agg(F.max("sim").alias("sim"))
-    )
-    ranked = top_k_neighbors(candidates.withColumnRenamed("row_id", row), key=row, k=k)
-    return ranked.select(row, "neighbor_id", "sim")
+    counts = scaled.groupBy("col_id").agg(F.count(F.lit(1)).alias("n"))
+    anchors = rows.where(F.pmod(F.xxhash64("row_id"), F.lit(max(1, n_rows // sample_rows))) == 0).select(F.col("row_id").alias(row))
+    exact = _with_sim(_anchored_pairs(ratings, row, col, anchors, with_sim=True), min_overlap)
+    nearest = top_k_neighbors(exact, "anchor", k, "cand").select("anchor", "cand").checkpoint()
+    limit = _least_common_limit(scaled, counts, nearest, recall)
+    work = counts.where(F.col("n") <= limit).agg(F.sum(F.col("n") * F.col("n"))).first()[0] if limit else None
+    if work is None or work > worth * n_rows * n_rows:
+        return all_pairs_top_k(ratings, row, col, k, min_overlap).select(row, "neighbor_id", "sim")
+    pairs = _with_sim(_pairs_by_rare_columns(scaled, counts, limit), min_overlap)
+    ways = F.explode(F.array(F.struct(F.col("anchor").alias(row), F.col("cand").alias("neighbor_id")), F.struct(F.col("cand").alias(row), F.col("anchor").alias("neighbor_id"))))
+    sims = pairs.select(ways.alias("way"), "sim").select("way.*", "sim")
+    return top_k_neighbors(sims, key=row, k=k).select(row, "neighbor_id", "sim")

@@ -90,15 +90,32 @@ def test_approx_neighbors_recall(spark, data_root):
     _check_approx(got, _exact_pairs(data_dir), _all_qualifying(data_dir), 0.9)
 
 
-@pytest.mark.parametrize("rows_per_block", [10, 40, 80])
-def test_approx_neighbors_keep_recall_in_small_buckets(spark, data_root, rows_per_block):
-    """Small buckets force long signatures: every returned pair must still
-    qualify and carry its exact similarity, and few may be missed."""
+@pytest.mark.parametrize("recall", [0.9, 0.97])
+def test_neighbors_by_rare_columns_keep_their_recall(spark, data_root, recall):
+    """Forced, since so few users are compared whole otherwise: every returned
+    pair must qualify and carry its exact similarity, and few may be missed."""
     data_dir = f"{data_root}/sf0.01"
     prepared = recommender.prepared(spark, data_dir)
-    got = S.approx_top_k(prepared, "user_id", "item_id", 50, min_overlap=2, rows_per_block=rows_per_block).toPandas()
-    assert len(got) > 0
-    _check_approx(got, _exact_pairs(data_dir), _all_qualifying(data_dir), 0.9)
+    got = S.approx_top_k(prepared, "user_id", "item_id", 50, min_overlap=2, recall=recall, worth=float("inf")).toPandas()
+    _check_approx(got, _exact_pairs(data_dir), _all_qualifying(data_dir), recall - 0.01)
+
+
+def test_neighbors_in_many_towns_take_few_comparisons(spark, data_root):
+    """Towns with venues of their own and one chain that all users know: the
+    work must grow with the users, not with their square."""
+    data_dir = f"{data_root}/sf0.01"
+    prepared = recommender.prepared(spark, data_dir)
+    chain = prepared.groupBy("item_id").count().orderBy(F.desc("count")).first()["item_id"]
+    towns = prepared.withColumn("town", F.explode(F.sequence(F.lit(1), F.lit(8))))
+    own = F.when(F.col("item_id") == chain, chain).otherwise(F.concat("item_id", F.lit("-"), "town"))
+    towns = towns.select(F.concat("user_id", F.lit("-"), "town").alias("user_id"), own.alias("item_id"), "rating")
+    got = S.approx_top_k(towns, "user_id", "item_id", 50, min_overlap=2)
+    assert "MapInPandas" not in got._jdf.queryExecution().executedPlan().toString()
+    exact = S.all_pairs_top_k(towns, "user_id", "item_id", 50, 2).select("user_id", "neighbor_id", "sim")
+    want = {(r.user_id, r.neighbor_id): r.sim for r in exact.collect()}
+    found = {(r.user_id, r.neighbor_id): r.sim for r in got.collect()}
+    assert len(found.keys() & want.keys()) >= 0.93 * len(want)
+    assert all(found[p] == pytest.approx(want[p]) for p in found.keys() & want.keys())
 
 
 def test_blocked_all_pairs_independent_of_block_size(spark, data_root):
