@@ -4,10 +4,10 @@ Every job reads its input table as a file stream, runs until the input
 available at start is consumed (``availableNow``) and keeps its progress in
 checkpoints under ``work_dir``; running it again with the same
 ``work_dir`` resumes where it stopped, and a stop at any point followed by
-a restart gives the same final tables.  Results that are replaced after
-each micro-batch are :class:`VersionedTable` s, and running aggregates are
-merged from the previous version, so each micro-batch only processes its
-own rows.
+a restart gives the same final tables.  Large tables are :class:`BucketedTable` s,
+of which a micro-batch rewrites only the buckets that it touches.  Reports that are
+replaced after each micro-batch are :class:`VersionedTable` s, and running
+aggregates are merged from the previous version.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from ratescope.sources.ingest import REVIEW_COLUMNS, classify_reviews, clean_rep
 from ratescope.sources.schemas import REVIEWS
 from ratescope.sources.tables import read_table
 from ratescope.streaming.sources import read_table_stream
-from ratescope.streaming.versioned import VersionedTable
+from ratescope.streaming.versioned import BucketedTable, VersionedTable
 
 
 def _run(stream: DataFrame, work_dir: str, name: str, process) -> None:
@@ -42,6 +42,15 @@ def _empty_or(table: VersionedTable, schema: str) -> DataFrame:
     return df if df is not None else table.spark.createDataFrame([], schema)
 
 
+def _latest_ratings(spark: SparkSession, work_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{work_dir}/latest_ratings", ["user_id", "item_id"])
+
+
+def _merge_ratings(table: BucketedTable, batch: DataFrame, batch_id: int) -> list[int]:
+    pairs = R.valid_reviews(batch).select("user_id", F.col("business_id").alias("item_id"))
+    return table.merge(pairs, lambda current: R.merge_latest(current, batch), batch_id)
+
+
 # --- reviews ------------------------------------------------------------------
 
 def stream_reviews_to_table(
@@ -75,10 +84,10 @@ def upsert_latest_ratings(
 ) -> DataFrame:
     """Merge each micro-batch of reviews into the latest-rating table
     ``(user_id, item_id, rating, date)``."""
-    table = VersionedTable(spark, f"{work_dir}/latest_ratings")
+    table = _latest_ratings(spark, work_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.commit(R.merge_latest(table.read(before=batch_id), batch), batch_id)
+        _merge_ratings(table, batch, batch_id)
 
     _run(read_table_stream(spark, data_dir, "reviews", max_files_per_trigger), work_dir, "latest_ratings", process)
     return _empty_or(table, "user_id string, item_id string, rating double, date string")
@@ -89,26 +98,27 @@ def stream_item_rater_counts(
 ) -> DataFrame:
     """Distinct raters and mean latest rating per venue, kept current.
 
-    The latest rating per (user, venue) is the state; each micro-batch
-    recounts only the venues it touched and keeps the other counts of the
-    previous version.
+    The latest rating per (user, venue) is the state.  What a micro-batch
+    changes in its buckets is added to the venues' raters and rating sums.
     """
-    latest = VersionedTable(spark, f"{work_dir}/latest_ratings")
-    counts = VersionedTable(spark, f"{work_dir}/item_rater_counts")
+    latest = _latest_ratings(spark, work_dir)
+    totals = BucketedTable(spark, f"{work_dir}/item_totals", ["item_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merged = R.merge_latest(latest.read(before=batch_id), batch)
-        latest.commit(merged, batch_id)
-        state = latest.read()
-        touched = R.valid_reviews(batch).select(F.col("business_id").alias("item_id")).distinct()
-        fresh = R.item_rater_counts(state.join(touched, "item_id", "left_semi"))
-        previous = counts.read(before=batch_id)
-        if previous is not None:
-            fresh = previous.join(touched, "item_id", "left_anti").unionByName(fresh)
-        counts.commit(fresh, batch_id)
+        buckets = _merge_ratings(latest, batch, batch_id)
+        signed = lambda df, sign: df.select("item_id", F.lit(sign).cast("long").alias("n_users"), (sign * F.col("rating")).alias("stars"))
+        before, after = latest.read(batch_id, buckets), latest.read(batch_id + 1, buckets)
+        if after is None:
+            return
+        changes = signed(after, 1) if before is None else signed(after, 1).unionByName(signed(before, -1))
+        add_up = lambda df: df.groupBy("item_id").agg(F.sum("n_users").alias("n_users"), F.sum("stars").alias("stars"))
+        changes = add_up(changes).where("n_users != 0 OR stars != 0").persist()
+        totals.merge(changes, lambda current: changes if current is None else add_up(current.unionByName(changes)), batch_id)
+        changes.unpersist()
 
     _run(read_table_stream(spark, data_dir, "reviews", max_files_per_trigger), work_dir, "item_rater_counts", process)
-    return _empty_or(counts, "item_id string, n_users bigint, mean_rating double")
+    sums = _empty_or(totals, "item_id string, n_users bigint, stars double")
+    return sums.select("item_id", "n_users", (F.col("stars") / F.col("n_users")).alias("mean_rating"))
 
 
 def stream_user_recommendations(
@@ -117,13 +127,13 @@ def stream_user_recommendations(
     """Watched users' user-based recommendations, replaced after each
     micro-batch from the current latest-rating table."""
     targets = read_table(spark, data_dir, "target_users")
-    latest = VersionedTable(spark, f"{work_dir}/latest_ratings")
+    latest = _latest_ratings(spark, work_dir)
     recs = VersionedTable(spark, f"{work_dir}/recommendations")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        latest.commit(R.merge_latest(latest.read(before=batch_id), batch), batch_id)
-        current = latest.read().select("user_id", "item_id", "rating")
-        prepared = R.filter_user_support(R.filter_item_support(current))
+        _merge_ratings(latest, batch, batch_id)
+        current = _empty_or(latest, "user_id string, item_id string, rating double")
+        prepared = R.filter_user_support(R.filter_item_support(current.select("user_id", "item_id", "rating")))
         neighbors = S.top_k_neighbors(S.user_similarity(prepared, targets), "target_id", 50)
         preds = P.predict_user_based(neighbors, prepared)
         recs.commit(P.first_predictions(preds, 10), batch_id)
@@ -219,18 +229,16 @@ def merge_hospital_reports(
     """Clean each delivered batch of reports and merge it by (hospital,
     week) into the typed report table: present keys are replaced, new keys
     inserted.  Rejected rows of all batches are kept with their reason in the
-    versioned table ``rejected_reports`` beside it."""
-    table = VersionedTable(spark, f"{work_dir}/hospital_reports")
-    quarantine = VersionedTable(spark, f"{work_dir}/rejected_reports")
+    log ``rejected_reports`` beside it."""
     keys = ["hospital_pk", "collection_week"]
+    table = BucketedTable(spark, f"{work_dir}/hospital_reports", keys)
+    quarantine = VersionedTable(spark, f"{work_dir}/rejected_reports")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cleaned, rejected = clean_reports(batch)
-        before = quarantine.read(before=batch_id)
-        quarantine.commit(rejected if before is None else before.unionByName(rejected), batch_id)
-        prev = table.read(before=batch_id)
-        merged = cleaned if prev is None else prev.join(cleaned.select(*keys), keys, "left_anti").unionByName(cleaned)
-        table.commit(merged, batch_id)
+        quarantine.commit(rejected, batch_id)
+        replace = lambda current: current.join(cleaned.select(*keys), keys, "left_anti").unionByName(cleaned)
+        table.merge(cleaned, lambda current: cleaned if current is None else replace(current), batch_id)
 
     _run(read_table_stream(spark, data_dir, "hospital_reports", max_files_per_trigger), work_dir, "hospital_reports", process)
     return _empty_or(

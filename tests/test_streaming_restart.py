@@ -14,7 +14,7 @@ import pytest
 from compare import assert_same_rows, duckdb_result
 from ratescope.plans import reference_sql as sql
 from ratescope.streaming import jobs as J
-from ratescope.streaming.versioned import VersionedTable
+from ratescope.streaming.versioned import BucketedTable, VersionedTable
 
 PARTS = 5
 
@@ -75,6 +75,24 @@ def test_rejected_reports_are_kept_once(spark, data_root, scratch_dir):
         pq.write_table(pa.Table.from_pylist(rows[20 * i : 20 * i + 20]), f"{folder}/part-{i}.parquet")
         J.merge_hospital_reports(spark, f"{scratch_dir}/input", f"{scratch_dir}/work", max_files_per_trigger=1)
     merged = J.merge_hospital_reports(spark, f"{scratch_dir}/input", f"{scratch_dir}/work")
-    rejected = VersionedTable(spark, f"{scratch_dir}/work/rejected_reports").read()
+    rejected = VersionedTable(spark, f"{scratch_dir}/work/rejected_reports").read_log()
     assert [r.reason for r in rejected.where("hospital_pk = 'unreadable'").collect()] == ["unparsable_number"]
     assert merged.where("hospital_pk = 'unreadable'").count() == 0
+
+
+def test_a_batch_leaves_other_buckets_alone(spark, scratch_dir):
+    rows = lambda pairs: spark.createDataFrame(pairs, "id long, value string")
+    table = BucketedTable(spark, f"{scratch_dir}/table", ["id"], buckets=8)
+    table.merge(rows([(i, "old") for i in range(100)]), lambda current: rows([(i, "old") for i in range(100)]), 0)
+    before = table.folders()
+    replace = lambda current: current.where("id != 5").unionByName(rows([(5, "new")]))
+    touched = table.merge(rows([(5, "new")]), replace, 3)
+    assert len(before) == 8 and len(touched) == 1
+    assert {b for b, path in table.folders().items() if path != before[b]} == set(touched)
+    assert {r.id: r.value for r in table.read().collect()} == {i: "new" if i == 5 else "old" for i in range(100)}
+    assert {r.value for r in table.read(before=3).collect()} == {"old"}
+    again = BucketedTable(spark, f"{scratch_dir}/table", ["id"], buckets=99)
+    again.merge(rows([(5, "newer")]), lambda current: rows([]), 3)  # a version that is there already stays
+    assert again.buckets == 8 and again.read().where("value = 'new'").count() == 1
+    again.merge(rows([]), lambda current: rows([]), 4)
+    assert again.read().count() == 100
