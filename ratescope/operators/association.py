@@ -102,7 +102,8 @@ def correlation_from_hits(hits: DataFrame, outcomes: DataFrame, terms: DataFrame
         F.round(F.min("usage"), R_DECIMALS).alias("low"),
         F.round(F.max("usage"), R_DECIMALS).alias("high"),
     )
-    full = grid_join(groups, terms.select("term"), 1).join(sums, [*by, "term"], "left")
+    buckets = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    full = grid_join(terms.select("term"), groups, buckets).join(sums, [*by, "term"], "left")
     # Variance over all points from that over the hits: within the hits, and between hits and zeros.
     share = F.col("n_hits") / F.col("n")
     vx = share * F.col("vx") + share * (1 - share) * F.col("mx") * F.col("mx")

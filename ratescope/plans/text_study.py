@@ -14,6 +14,7 @@ from ratescope.operators import association as A
 from ratescope.operators import lexicon as L
 from ratescope.operators import prediction as P
 from ratescope.operators.relational import filter_by_keys
+from ratescope.operators.resampling import resampled_association
 from ratescope.plans.bed_usage import outcome_by_zip, weekly_bed_usage_by_zip
 from ratescope.sources.tables import read_table
 from ratescope.workspace import materialize, run_folder
@@ -164,6 +165,12 @@ def predict_bed_usage_from_terms(spark: SparkSession, data_dir: str) -> DataFram
     return P.predict_left_out(*_hits_and_outcomes(spark, data_dir, "usage_model")).withColumnRenamed("point", "zip")
 
 
+def term_association_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every term with hospital bed usage, with a multiple-test
+    correction that respects that terms occur together."""
+    return resampled_association(*_hits_and_outcomes(spark, data_dir, "resampled_association"))
+
+
 def term_outcome_association(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Correlation, p-value and Bonferroni-corrected p-value of every term;
     written as the association table and read back."""
