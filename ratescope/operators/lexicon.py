@@ -18,7 +18,7 @@ so a postal code holding a large share of reviews does not overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratescope.functions.text import WORD_PATTERN, ngrams, whitespace_tokens, words
@@ -33,6 +33,9 @@ MAX_BROADCAST_TERMS = 200_000
 # restrict which word runs are generated; beyond it every run is generated.
 MAX_LEAD_WORDS = 1_000
 
+# Ends the key of a whole word; words never contain it.
+WHOLE = " "
+
 _TRIM = r"(?U)^\s+|\s+$"
 
 
@@ -91,20 +94,20 @@ def review_postal_codes(reviews: DataFrame, businesses: DataFrame, min_chars: in
     )
 
 
-def _matching_plan(terms: DataFrame) -> tuple[DataFrame, int, int, list[str] | None]:
-    """Broadcast-ready term table, key length, longest term in words and the
-    lower-cased first words of multi-word terms (None when there are too
-    many to list)."""
+def _matching_plan(terms: DataFrame, count_reviews: bool) -> tuple[DataFrame, list[int], int, list[str] | None]:
+    """Broadcast-ready term table, lengths of the prefix terms' stems, longest
+    term in words and the lower-cased first words of multi-word terms (None when
+    there are too many to list)."""
     keyed = _term_keys(terms)
     stats = keyed.agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.char_length("key")).alias("k"),
+        F.collect_set(F.when(F.col("is_prefix"), F.char_length(F.lower("key")))).alias("lengths"),
         F.max("n_words").alias("w"),
         F.count_distinct(
             F.when(F.col("n_words") > 1, F.lower(F.split(F.col("key"), " ").getItem(0)))
         ).alias("n_leads"),
     ).first()
-    n_terms, key_len, max_words = stats["n"], stats["k"] or 1, stats["w"] or 1
+    n_terms, max_words = stats["n"], stats["w"] or 1
     leads = None
     if stats["n_leads"] <= MAX_LEAD_WORDS:
         leads = [
@@ -114,14 +117,17 @@ def _matching_plan(terms: DataFrame) -> tuple[DataFrame, int, int, list[str] | N
             .distinct()
             .collect()
         ]
-    keyed = keyed.withColumn("probe", F.expr(f"substring(lower(key), 1, {key_len})"))
+    probe = F.when(F.col("is_prefix"), F.lower("key")).otherwise(F.concat("key", F.lit(WHOLE)))
+    keyed = keyed.select("term", "n_words", probe.alias("probe"))
+    if count_reviews:
+        keyed = keyed.unionByName(keyed.sparkSession.createDataFrame([(None, 1, WHOLE)], "term string, n_words int, probe string"))
     if n_terms <= MAX_BROADCAST_TERMS:
         keyed = F.broadcast(keyed)
-    return keyed, key_len, max_words, leads
+    return keyed, sorted(stats["lengths"]), max_words, leads
 
 
 def match_terms(
-    docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive", carry: tuple[str, ...] = ()
+    docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive", carry: tuple[str, ...] = (), count_reviews: bool = False
 ) -> DataFrame:
     """``(review_id, business_id, term)`` for every term a review mentions,
     once per review.
@@ -129,11 +135,15 @@ def match_terms(
     ``case_mode='insensitive'`` lower-cases words and terms.
     ``case_mode='mixed'`` lets prefix terms ignore case but makes whole-word
     terms match only with the same case.  Columns named in ``carry`` are
-    kept next to the review ids.
+    kept next to the review ids.  With ``count_reviews``, every review also has a
+    row with a null term, so that one pass gives both hits and reviews.
+
+    Words are looked up in a hash table: whole words by equality, and their first
+    letters once for each length that a prefix term has.
     """
     if case_mode not in ("insensitive", "mixed"):
         raise ValueError(f"unknown case_mode {case_mode!r}")
-    keyed, key_len, max_words, leads = _matching_plan(terms)
+    keyed, lengths, max_words, leads = _matching_plan(terms, count_reviews)
     tokenized = docs.select(
         "review_id",
         "business_id",
@@ -141,27 +151,16 @@ def match_terms(
         words(F.col("text"), lower=(case_mode == "insensitive")).alias("toks"),
     )
     toks = F.col("toks")
-    grams = F.array_distinct(F.concat(*[ngrams(toks, n, leads) for n in range(1, max_words + 1)]))
+    none = [F.array(F.lit(""))] if count_reviews else []
+    grams = F.array_distinct(F.concat(*none, *[ngrams(toks, n, leads) for n in range(1, max_words + 1)]))
     # Words never contain spaces, so a gram's word count is its spaces plus one.
     n_words = F.char_length("gram") - F.char_length(F.replace(F.col("gram"), F.lit(" "), F.lit(""))) + 1
-    exploded = (
-        tokenized.select("review_id", "business_id", *carry, F.explode(grams).alias("gram"))
-        .withColumn("n", n_words)
-        .withColumn("probe", F.expr(f"substring(lower(gram), 1, {key_len})"))
-    )
-    lowered_gram = F.lower(F.col("gram"))
-    lowered_key = F.lower(F.col("key"))
-    if case_mode == "insensitive":
-        cond = F.when(F.col("is_prefix"), F.col("gram").startswith(F.col("key"))).otherwise(
-            F.col("gram") == F.col("key")
-        )
-    else:
-        cond = F.when(F.col("is_prefix"), lowered_gram.startswith(lowered_key)).otherwise(
-            F.col("gram") == F.col("key")
-        )
-    matched = exploded.join(
-        keyed, (exploded["probe"] == keyed["probe"]) & (exploded["n"] == keyed["n_words"])
-    ).where(cond)
+    lowered = F.lower("gram")
+    starts = [F.when(F.char_length(lowered) >= length, F.substring(lowered, 1, length)) for length in lengths]
+    probes = F.explode(F.array(F.concat("gram", F.lit(WHOLE)), *starts)).alias("probe")
+    exploded = tokenized.select("review_id", "business_id", *carry, F.explode(grams).alias("gram"))
+    probed = exploded.select("review_id", "business_id", *carry, n_words.alias("n_words"), probes)
+    matched = probed.join(keyed, ["probe", "n_words"])
     return matched.select("review_id", "business_id", *carry, "term").distinct()
 
 
@@ -201,15 +200,18 @@ def term_usage(
     docs = qualifying_reviews(reviews, min_chars)
     pl = places(businesses)
     docs = docs.join(pl.select("business_id"), "business_id", "left_semi") if prefilter else spread(docs)
-    hits = match_terms(docs, terms, case_mode).join(pl, "business_id")
-    n_hits = hits.groupBy("postal_code", "term").agg(F.count(F.lit(1)).alias("n_hits"))
-    n_docs = docs_per_group(reviews, businesses, min_chars)
-    return n_hits.join(n_docs, "postal_code").select(
-        "postal_code",
-        "term",
-        "n_hits",
-        "n_docs",
-        (F.col("n_hits") / F.col("n_docs")).alias("usage"),
+    return _usage(match_terms(docs, terms, case_mode, count_reviews=True).join(pl, "business_id"), "postal_code")
+
+
+def _usage(hits: DataFrame, *by: str) -> DataFrame:
+    """``n_hits, n_docs, usage`` per group and term, from hits that count reviews as well.
+
+    The window holds one row for each term that the group uses.
+    """
+    counts = hits.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n_hits"))
+    n_docs = F.max(F.when(F.col("term").isNull(), F.col("n_hits"))).over(Window.partitionBy(*by))
+    return counts.withColumn("n_docs", n_docs).where(F.col("term").isNotNull()).select(
+        *by, "term", "n_hits", "n_docs", (F.col("n_hits") / F.col("n_docs")).alias("usage")
     )
 
 
@@ -248,12 +250,7 @@ def weekly_term_usage(
     docs = spread(dated_reviews(reviews, min_chars))
     terms = prepare_lexicon(lexicon)
     pl = places(businesses)
-    hits = match_terms(docs, terms, carry=("week",)).join(pl, "business_id")
-    n_hits = hits.groupBy("postal_code", "week", "term").agg(F.count(F.lit(1)).alias("n_hits"))
-    n_docs = reviews_per_week(reviews, businesses, min_chars)
-    return n_hits.join(n_docs, ["postal_code", "week"]).select(
-        "postal_code", "week", "term", "n_hits", "n_docs", (F.col("n_hits") / F.col("n_docs")).alias("usage")
-    )
+    return _usage(match_terms(docs, terms, carry=("week",), count_reviews=True).join(pl, "business_id"), "postal_code", "week")
 
 
 def top_terms_per_group(usage: DataFrame, k: int = TOP_TERMS) -> DataFrame:
