@@ -131,6 +131,33 @@ def over_capacity_spells(records: DataFrame, full: float = 1.0) -> DataFrame:
     )
 
 
+def hospital_weeks(records: DataFrame) -> DataFrame:
+    """``hospital_pk, week, ratio``: each hospital's highest ratio in a week.
+    Negative ratios come from an unrecognised missing value and count as no record."""
+    week = F.try_to_date(F.col("collection_week"), "yyyy/MM/dd")
+    weeks = records.where((F.col("ratio") >= 0) & ~F.isnan("ratio")).select("hospital_pk", week.alias("week"), "ratio")
+    return weeks.where("hospital_pk IS NOT NULL AND week IS NOT NULL").groupBy("hospital_pk", "week").agg(F.max("ratio").alias("ratio"))
+
+
+def full_hospital_alerts(weeks: DataFrame, latest: DataFrame, full: float = 1.0) -> DataFrame:
+    """One alert when a hospital fills up, and one in the week after its last
+    full week: ``free`` if beds are free again, ``silent`` if it doesn't report.
+
+    ``weeks`` comes from :func:`hospital_weeks`; ``latest`` has the latest ``week`` that
+    any hospital reported, up to which silence counts.
+    """
+    in_order = Window.partitionBy("hospital_pk").orderBy("week")
+    is_full, day_after = F.col("ratio") >= full, F.date_add("week", 7)
+    begins = ~F.coalesce((F.date_add(F.lag("week").over(in_order), 7) == F.col("week")) & (F.lag("ratio").over(in_order) >= full), F.lit(False))
+    reports = F.coalesce(F.lead("week").over(in_order) == day_after, F.lit(False))
+    ends = F.when(~reports, "silent").when(F.lead("ratio").over(in_order) < full, "free")
+    events = weeks.select("hospital_pk", "week", is_full.alias("is_full"), F.when(begins, "full").alias("begins"), ends.alias("ends")).where("is_full")
+    alerts = events.select("hospital_pk", "week", F.col("begins").alias("alert")).unionByName(events.select("hospital_pk", day_after.alias("week"), F.col("ends").alias("alert")))
+    until = F.broadcast(latest.agg(F.max("week").alias("until"), F.lit("silent").alias("kind")))
+    known = alerts.where("alert IS NOT NULL").join(until, F.col("alert") == F.col("kind"), "left")
+    return known.where((F.col("alert") != "silent") | (F.col("week") <= F.col("until"))).select("hospital_pk", "week", "alert")
+
+
 def weekly_bed_usage_by_zip(records: DataFrame) -> DataFrame:
     """Per zip and week: mean over hospitals of each hospital's mean ratio
     that week.  Each record counts for the zip stored on it."""

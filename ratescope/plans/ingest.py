@@ -82,3 +82,8 @@ def stream_user_recommendations(spark: SparkSession, data_dir: str, out_root: st
     return J.stream_user_recommendations(
         spark, data_dir, run_folder(spark, "stream_user_recommendations", out_root)
     )
+
+
+def stream_full_hospital_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """One alert when a hospital's beds fill up, and one when it has free beds again or stops reporting."""
+    return J.stream_full_hospital_alerts(spark, data_dir, run_folder(spark, "stream_full_hospital_alerts", out_root))

@@ -237,6 +237,17 @@ runs AS (
 SELECT hospital_pk, min(week) AS start_week, max(week) AS end_week, count(*) AS n_weeks, max(ratio) AS peak_ratio
 FROM runs GROUP BY hospital_pk, run"""
 
+FULL_HOSPITAL_ALERTS = f"""WITH {_RECORDS},
+weeks AS (
+  SELECT hospital_pk, CAST(try_strptime(collection_week, '%Y/%m/%d') AS DATE) AS week, max(ratio) >= 1 AS is_full
+  FROM records WHERE ratio >= 0 AND hospital_pk IS NOT NULL GROUP BY ALL),
+latest AS (SELECT max(CAST(try_strptime(collection_week, '%Y/%m/%d') AS DATE)) AS week FROM hospital_reports)
+SELECT a.hospital_pk, a.week, 'full' AS alert FROM weeks a
+LEFT JOIN weeks b ON b.hospital_pk = a.hospital_pk AND b.week = a.week - 7 WHERE a.is_full AND b.is_full IS NOT true
+UNION ALL
+SELECT a.hospital_pk, a.week + 7, CASE WHEN b.is_full IS NULL THEN 'silent' ELSE 'free' END FROM weeks a
+LEFT JOIN weeks b ON b.hospital_pk = a.hospital_pk AND b.week = a.week + 7
+WHERE a.is_full AND b.is_full IS NOT true AND (b.is_full IS NOT NULL OR a.week + 7 <= (SELECT week FROM latest))"""
 _COMMUNITIES = _RECORDS + """,
 communities AS (
   SELECT zip5, avg(latitude) AS lat, avg(longitude) AS lon FROM (

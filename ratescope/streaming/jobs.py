@@ -246,3 +246,27 @@ def merge_hospital_reports(
         "hospital_pk string, collection_week date, state string, hospital_name string, "
         "hospital_subtype string, zip string, total_beds double, beds_used double",
     )
+
+
+def stream_full_hospital_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Alerts about full hospitals, kept right as reports arrive in any order.
+
+    The weekly ratios are the state.  A late report can disprove an alert, so
+    the alert table is replaced after each micro-batch.
+    """
+    weeks = BucketedTable(spark, f"{work_dir}/hospital_weeks", ["hospital_pk"])
+    seen = VersionedTable(spark, f"{work_dir}/latest_weeks")
+    alerts = VersionedTable(spark, f"{work_dir}/alerts")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen.commit(batch.agg(F.max(F.try_to_date(F.col("collection_week"), "yyyy/MM/dd")).alias("week")), batch_id)
+        new = O.hospital_weeks(O.record_usage_ratio(batch))
+        highest = lambda df: df.groupBy("hospital_pk", "week").agg(F.max("ratio").alias("ratio"))
+        weeks.merge(new, lambda current: new if current is None else highest(current.unionByName(new)), batch_id)
+        current = _empty_or(weeks, "hospital_pk string, week date, ratio double")
+        alerts.commit(O.full_hospital_alerts(current, seen.read_log()), batch_id)
+
+    _run(read_table_stream(spark, data_dir, "hospital_reports", max_files_per_trigger), work_dir, "alerts", process)
+    return _empty_or(alerts, "hospital_pk string, week date, alert string")

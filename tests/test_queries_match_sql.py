@@ -23,6 +23,7 @@ CASES = [
     ("stream_term_usage_by_zip", ingest.stream_term_usage_by_zip, sql.TERM_USAGE_BY_ZIP),
     ("stream_item_rater_counts", ingest.stream_item_rater_counts, sql.ITEM_RATER_COUNTS),
     ("stream_user_recommendations", ingest.stream_user_recommendations, sql.RECOMMEND_USER_BASED),
+    ("stream_full_hospital_alerts", ingest.stream_full_hospital_alerts, sql.FULL_HOSPITAL_ALERTS),
     ("latest_rating", recommender.latest_rating, sql.LATEST_RATING),
     ("item_rater_counts", recommender.item_rater_counts, sql.ITEM_RATER_COUNTS),
     ("filter_item_support", recommender.filter_item_support, sql.FILTER_ITEM_SUPPORT),

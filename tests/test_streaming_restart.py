@@ -48,6 +48,7 @@ CASES = [
     ("reviews", J.stream_term_usage_by_zip, sql.TERM_USAGE_BY_ZIP),
     ("reviews", J.stream_user_recommendations, sql.RECOMMEND_USER_BASED),
     ("hospital_reports", J.stream_bed_usage_by_zip, sql.BED_USAGE_BY_ZIP),
+    ("hospital_reports", J.stream_full_hospital_alerts, sql.FULL_HOSPITAL_ALERTS),
     ("hospital_reports", J.merge_hospital_reports, sql.INGEST_HOSPITAL_REPORTS),
 ]
 
