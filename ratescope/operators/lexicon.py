@@ -143,25 +143,24 @@ def match_terms(
     """
     if case_mode not in ("insensitive", "mixed"):
         raise ValueError(f"unknown case_mode {case_mode!r}")
-    keyed, lengths, max_words, leads = _matching_plan(terms, count_reviews)
-    tokenized = docs.select(
-        "review_id",
-        "business_id",
-        *carry,
-        words(F.col("text"), lower=(case_mode == "insensitive")).alias("toks"),
-    )
+    tokenized = docs.select("review_id", "business_id", *carry, words(F.col("text"), lower=(case_mode == "insensitive")).alias("toks"))
+    return match_words(tokenized, terms, ["review_id", "business_id", *carry], count_reviews)
+
+
+def match_words(tokenized: DataFrame, terms: DataFrame, ids: list[str], count_rows: bool = False) -> DataFrame:
+    """``(*ids, term)`` for every term found in the word list ``toks`` of a row; see :func:`match_terms`."""
+    keyed, lengths, max_words, leads = _matching_plan(terms, count_rows)
     toks = F.col("toks")
-    none = [F.array(F.lit(""))] if count_reviews else []
+    none = [F.array(F.lit(""))] if count_rows else []
     grams = F.array_distinct(F.concat(*none, *[ngrams(toks, n, leads) for n in range(1, max_words + 1)]))
     # Words never contain spaces, so a gram's word count is its spaces plus one.
     n_words = F.char_length("gram") - F.char_length(F.replace(F.col("gram"), F.lit(" "), F.lit(""))) + 1
     lowered = F.lower("gram")
     starts = [F.when(F.char_length(lowered) >= length, F.substring(lowered, 1, length)) for length in lengths]
     probes = F.explode(F.array(F.concat("gram", F.lit(WHOLE)), *starts)).alias("probe")
-    exploded = tokenized.select("review_id", "business_id", *carry, F.explode(grams).alias("gram"))
-    probed = exploded.select("review_id", "business_id", *carry, n_words.alias("n_words"), probes)
-    matched = probed.join(keyed, ["probe", "n_words"])
-    return matched.select("review_id", "business_id", *carry, "term").distinct()
+    exploded = tokenized.select(*ids, F.explode(grams).alias("gram"))
+    matched = exploded.select(*ids, n_words.alias("n_words"), probes).join(keyed, ["probe", "n_words"])
+    return matched.select(*ids, "term").distinct()
 
 
 def docs_per_group(reviews: DataFrame, businesses: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -87,3 +87,8 @@ def stream_user_recommendations(spark: SparkSession, data_dir: str, out_root: st
 def stream_full_hospital_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """One alert when a hospital's beds fill up, and one when it has free beds again or stops reporting."""
     return J.stream_full_hospital_alerts(spark, data_dir, run_folder(spark, "stream_full_hospital_alerts", out_root))
+
+
+def stream_usage_with_outcome(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Each community's weekly term usage beside its weekly hospital bed usage, from two streams."""
+    return J.stream_usage_with_outcome(spark, data_dir, run_folder(spark, "stream_usage_with_outcome", out_root))

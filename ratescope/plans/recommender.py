@@ -17,6 +17,7 @@ from ratescope.operators import local_favorites as V
 from ratescope.operators import predict as P
 from ratescope.operators import ratings as R
 from ratescope.operators import similarity as S
+from ratescope.operators.fair_scores import fair_scores
 from ratescope.operators.relational import filter_by_keys, first_n_per_key
 from ratescope.sources.tables import read_table
 from ratescope.workspace import materialize, run_folder
@@ -54,6 +55,11 @@ def item_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.item_rater_counts(R.latest_rating(_reviews(spark, data_dir)))
 
 
+def fair_venue_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every venue after taking out how lenient or strict its raters are."""
+    return fair_scores(R.latest_rating(_reviews(spark, data_dir)))
+
+
 def approx_distinct_raters_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct-user estimate per venue."""
     return R.approx_distinct_raters(_reviews(spark, data_dir))

@@ -410,6 +410,25 @@ SELECT split_part(postal_code, chr(31), 1) AS postal_code,
        term, n_hits, n_docs, usage
 FROM usage"""
 
+USAGE_WITH_OUTCOME = f"""SELECT postal_code, week, term, n_hits, n_docs, usage, mean_usage AS outcome
+FROM ({WEEKLY_TERM_USAGE_BY_ZIP}) JOIN ({WEEKLY_BED_USAGE_BY_ZIP}) ON zip = postal_code AND collection_week = week"""
+
+# Terms of more than three words can't match within a phrase.
+FREQUENT_PHRASES_BY_ZIP = f"""{_USAGE},
+phrases AS (
+  SELECT DISTINCT t.review_id, t.postal_code, t.w[s.i : s.i + l.n - 1] AS p
+  FROM toks t CROSS JOIN (VALUES (2), (3)) l(n) CROSS JOIN LATERAL generate_series(1, len(t.w) - l.n + 1) AS s(i)),
+frequent AS (
+  SELECT postal_code, p, count(*) AS n_hits, any_value(n_docs) AS n_docs FROM phrases JOIN ndocs USING (postal_code)
+  GROUP BY postal_code, p HAVING count(*) >= 5 AND 100 * count(*) >= any_value(n_docs)),
+known AS (
+  SELECT DISTINCT f.p FROM (SELECT DISTINCT p FROM frequent) f CROSS JOIN generate_series(1, 3) AS s(i)
+  JOIN tkeys k ON k.n_words > 0 AND s.i + k.n_words - 1 <= len(f.p)
+  WHERE CASE WHEN k.is_prefix THEN starts_with(array_to_string(f.p[s.i : s.i + k.n_words - 1], ' '), k.key)
+             ELSE array_to_string(f.p[s.i : s.i + k.n_words - 1], ' ') = k.key END)
+SELECT postal_code, array_to_string(p, ' ') AS phrase, n_hits, n_docs, n_hits / n_docs AS usage
+FROM frequent WHERE p NOT IN (SELECT p FROM known)"""
+
 TERM_USAGE_OVERALL = f"""{_USAGE},
 total AS (SELECT count(*) AS n_docs FROM docs),
 hits AS (SELECT term, count(*) AS n_hits FROM matches GROUP BY term)

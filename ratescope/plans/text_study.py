@@ -13,6 +13,7 @@ from ratescope.functions.stats import bonferroni, t_test_p_value
 from ratescope.operators import association as A
 from ratescope.operators import lexicon as L
 from ratescope.operators import prediction as P
+from ratescope.operators.phrases import frequent_phrases
 from ratescope.operators.relational import filter_by_keys
 from ratescope.operators.resampling import resampled_association
 from ratescope.plans.bed_usage import outcome_by_zip, weekly_bed_usage_by_zip
@@ -94,6 +95,13 @@ def term_usage_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.term_usage_overall(*_inputs(spark, data_dir))
 
 
+def frequent_phrases_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases that a community's reviews use often and the dictionary lacks,
+    as candidates for new terms."""
+    reviews, businesses, lexicon = _inputs(spark, data_dir)
+    return frequent_phrases(reviews, businesses, L.prepare_lexicon(lexicon))
+
+
 def _aligned(spark: SparkSession, data_dir: str, fill_zero: bool = True):
     reviews, businesses, lexicon = _inputs(spark, data_dir)
     terms = L.prepare_lexicon(lexicon)

@@ -270,3 +270,57 @@ def stream_full_hospital_alerts(
 
     _run(read_table_stream(spark, data_dir, "hospital_reports", max_files_per_trigger), work_dir, "alerts", process)
     return _empty_or(alerts, "hospital_pk string, week date, alert string")
+
+
+# --- both --------------------------------------------------------------------------
+
+def stream_usage_with_outcome(
+    spark: SparkSession, data_dir: str, work_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Weekly term usage beside weekly bed usage per postal code, while reviews and reports both arrive.
+
+    Both streams feed one query, so that a micro-batch and its progress cover both.
+    Its state is one table of sums by code and week: reviews per term (a null term counts
+    all of them) and ratios per hospital.  A late row changes the sums of its own week,
+    and only the buckets that a micro-batch touches are summed and joined again.
+    """
+    businesses, terms = L.places(read_table(spark, data_dir, "businesses")), L.prepare_lexicon(read_table(spark, data_dir, "lexicon"))
+    sums = BucketedTable(spark, f"{work_dir}/weekly_sums", ["postal_code", "week"])
+    joined = BucketedTable(spark, f"{work_dir}/usage_with_outcome", ["postal_code", "week"])
+    reviews = L.dated_reviews(read_table_stream(spark, data_dir, "reviews", max_files_per_trigger)).dropDuplicates(["review_id"])
+    reports = O.record_usage_ratio(read_table_stream(spark, data_dir, "hospital_reports", max_files_per_trigger)).select(
+        "hospital_pk", F.col("zip").alias("postal_code"), F.try_to_date(F.col("collection_week"), "yyyy/MM/dd").alias("week"), "ratio"
+    )
+    groups = ["postal_code", "week", "term", "hospital_pk"]
+    add_up = lambda df: df.groupBy(*groups).agg(F.sum("n").alias("n"), F.sum("ratio").alias("ratio"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        mentions = L.match_terms(batch.where("review_id IS NOT NULL"), terms, carry=("week",), count_reviews=True).join(businesses, "business_id")
+        records = batch.where("review_id IS NULL AND week IS NOT NULL AND ratio IS NOT NULL")
+        one, none = F.lit(1).cast("long").alias("n"), F.lit(None).cast("string")
+        new = mentions.select("postal_code", "week", "term", none.alias("hospital_pk"), one, F.lit(None).cast("double").alias("ratio"))
+        new = add_up(new.unionByName(records.select("postal_code", "week", none.alias("term"), "hospital_pk", one, "ratio"))).persist()
+        touched = sums.merge(new, lambda current: new if current is None else add_up(current.unionByName(new)), batch_id)
+        if touched:
+            current = sums.read(before=batch_id + 1, only=touched)
+            joined.merge(new, lambda _: _usage_with_outcome(current), batch_id)
+        new.unpersist()
+        batch.unpersist()
+
+    _run(reviews.unionByName(reports, allowMissingColumns=True), work_dir, "usage_with_outcome", process)
+    return _empty_or(
+        joined, "postal_code string, week date, term string, n_hits bigint, n_docs bigint, usage double, outcome double"
+    ).select("postal_code", "week", "term", "n_hits", "n_docs", "usage", "outcome")
+
+
+def _usage_with_outcome(sums: DataFrame) -> DataFrame:
+    """Term usage and outcome of every code and week that has both, from the sums of one or more buckets."""
+    reviews = sums.where("hospital_pk IS NULL")
+    n_docs = reviews.where("term IS NULL").select("postal_code", "week", F.col("n").alias("n_docs"))
+    hospitals = sums.where("hospital_pk IS NOT NULL")
+    outcomes = hospitals.groupBy("postal_code", "week").agg(F.avg(F.col("ratio") / F.col("n")).alias("outcome"))
+    hits = reviews.where("term IS NOT NULL").select("postal_code", "week", "term", F.col("n").alias("n_hits"))
+    return hits.join(n_docs, ["postal_code", "week"]).join(outcomes, ["postal_code", "week"]).select(
+        "postal_code", "week", "term", "n_hits", "n_docs", (F.col("n_hits") / F.col("n_docs")).alias("usage"), "outcome"
+    )

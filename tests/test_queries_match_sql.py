@@ -24,6 +24,7 @@ CASES = [
     ("stream_item_rater_counts", ingest.stream_item_rater_counts, sql.ITEM_RATER_COUNTS),
     ("stream_user_recommendations", ingest.stream_user_recommendations, sql.RECOMMEND_USER_BASED),
     ("stream_full_hospital_alerts", ingest.stream_full_hospital_alerts, sql.FULL_HOSPITAL_ALERTS),
+    ("stream_usage_with_outcome", ingest.stream_usage_with_outcome, sql.USAGE_WITH_OUTCOME),
     ("latest_rating", recommender.latest_rating, sql.LATEST_RATING),
     ("item_rater_counts", recommender.item_rater_counts, sql.ITEM_RATER_COUNTS),
     ("filter_item_support", recommender.filter_item_support, sql.FILTER_ITEM_SUPPORT),
@@ -65,6 +66,7 @@ CASES = [
     ("top_terms_by_zip", text_study.top_terms_by_zip, sql.TOP_TERMS_BY_ZIP),
     ("target_zip_top_terms", text_study.target_zip_top_terms, sql.TARGET_ZIP_TOP_TERMS),
     ("term_usage_executed_case", text_study.term_usage_executed_case, sql.TERM_USAGE_EXECUTED_CASE),
+    ("frequent_phrases_by_zip", text_study.frequent_phrases_by_zip, sql.FREQUENT_PHRASES_BY_ZIP),
     ("term_usage_overall", text_study.term_usage_overall, sql.TERM_USAGE_OVERALL),
     ("usage_outcome_pairs", text_study.usage_outcome_pairs, sql.USAGE_OUTCOME_PAIRS),
     ("zscore_by_term", text_study.zscore_by_term, sql.ZSCORE_BY_TERM),

@@ -19,13 +19,18 @@ from ratescope.streaming.versioned import BucketedTable, VersionedTable
 PARTS = 5
 
 
-def _split_input(src_dir: str, dst_dir: str, table: str, first: int) -> callable:
-    """Copy the other tables and write ``table`` as PARTS ordered part files,
-    of which only the first ``first`` are visible at once; returns a
-    function that writes the rest."""
+def _split_input(src_dir: str, dst_dir: str, tables: str, first: int) -> callable:
+    """Copy the other tables and write ``tables`` (separated by spaces) as PARTS
+    ordered part files, of which only the first ``first`` are visible at once;
+    returns a function that writes the rest."""
     for name in ("reviews", "businesses", "hospital_reports", "lexicon", "target_users", "target_zips"):
-        if name != table:
+        if name not in tables.split():
             shutil.copy(f"{src_dir}/{name}.parquet", f"{dst_dir}/{name}.parquet")
+    rest = [_split_table(src_dir, dst_dir, table, first) for table in tables.split()]
+    return lambda: [write() for write in rest]
+
+
+def _split_table(src_dir: str, dst_dir: str, table: str, first: int) -> callable:
     rows = pq.read_table(f"{src_dir}/{table}.parquet")
     folder = f"{dst_dir}/{table}.parquet"
     os.makedirs(folder)
@@ -50,6 +55,7 @@ CASES = [
     ("hospital_reports", J.stream_bed_usage_by_zip, sql.BED_USAGE_BY_ZIP),
     ("hospital_reports", J.stream_full_hospital_alerts, sql.FULL_HOSPITAL_ALERTS),
     ("hospital_reports", J.merge_hospital_reports, sql.INGEST_HOSPITAL_REPORTS),
+    ("reviews hospital_reports", J.stream_usage_with_outcome, sql.USAGE_WITH_OUTCOME),
 ]
 
 
