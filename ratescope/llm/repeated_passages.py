@@ -32,6 +32,8 @@ ANCHOR = 8
 SHARD_WORDS = 1_000_000
 #: An anchor is common if this many runs of one in ``SAMPLE`` documents have it.
 COMMON, SAMPLE = 50, 64
+#: Common anchors that every task holds (8 bytes each).
+MOST_COMMON = 100_000
 
 LAST = (1 << 63) - 1
 RUNS = "anchor long, content long, doc long, start int, length int, repeated boolean"
@@ -101,7 +103,8 @@ def common_anchors(rows: DataFrame, window: int) -> np.ndarray:
     """Anchors with so many different runs that these must not all go to one task.
 
     They are estimated on a sample and only decide how windows travel, not
-    which are found.  Their number is at most the sample's words over ``COMMON``.
+    which are found.  Of more than ``MOST_COMMON``, those with the most runs are returned;
+    any other then has less than one in ``MOST_COMMON`` of the sample's runs.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +116,7 @@ def common_anchors(rows: DataFrame, window: int) -> np.ndarray:
 
     sample = rows.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLE)) == 0).mapInArrow(anchors, "anchor long, content long")
     found = sample.distinct().groupBy("anchor").count().where(F.col("count") >= COMMON)
-    return np.array([r["anchor"] for r in found.collect()], np.int64).view(U64)
+    return np.array([r["anchor"] for r in found.orderBy(F.desc("count"), "anchor").limit(MOST_COMMON).collect()], np.int64).view(U64)
 
 
 def sort_out(runs: DataFrame) -> DataFrame:

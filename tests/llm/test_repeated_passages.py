@@ -35,9 +35,10 @@ def collection() -> dict[int, str | None]:
     return docs | {200 + i: t for i, t in enumerate(ODD_TEXTS)} | {300: "a b " * 40, 301: "b a " * 30, 302: docs[3], 303: docs[3]}
 
 
-@pytest.mark.parametrize("common, shard_words", [(50, 1_000_000), (1, 500)])
-def test_removes_what_a_plain_scan_removes(spark, monkeypatch, common, shard_words):
+@pytest.mark.parametrize("common, most, shard_words", [(50, 100_000, 1_000_000), (1, 100_000, 500), (1, 10, 500)])
+def test_removes_what_a_plain_scan_removes(spark, monkeypatch, common, most, shard_words):
     monkeypatch.setattr(repeated_passages, "COMMON", common)
+    monkeypatch.setattr(repeated_passages, "MOST_COMMON", most)
     monkeypatch.setattr(repeated_passages, "SAMPLE", 64 if common > 1 else 1)
     docs = collection()
     df = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(5)
