@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from compare import assert_same_rows
 from pyspark.sql import functions as F
 
+from ratescope.operators import predict as P
 from ratescope.operators import similarity as S
 from ratescope.plans import recommender
 
@@ -32,3 +34,10 @@ def test_dense_matrices_are_compared_without_shuffled_pairs(spark):
     got = S.approx_top_k(made_up, "user_id", "item_id", 5, min_overlap=2)
     assert "MapInPandas" in _plan(got)
     assert got.groupBy("user_id").count().agg(F.max("count")).first()[0] == 5
+
+
+def test_user_based_lists_equal_rows(ratings):
+    neighbors = S.all_pairs_top_k(ratings, "user_id", "item_id", 50, 2).checkpoint()
+    got = P.first_user_based(neighbors, ratings, 7)
+    assert "LeftAnti" not in _plan(got) and got.count() > 1000
+    assert_same_rows(got.toPandas(), P.first_predictions(P.predict_user_based(neighbors, ratings, key="user_id"), 7).toPandas())
