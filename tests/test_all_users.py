@@ -41,3 +41,10 @@ def test_user_based_lists_equal_rows(ratings):
     got = P.first_user_based(neighbors, ratings, 7)
     assert "LeftAnti" not in _plan(got) and got.count() > 1000
     assert_same_rows(got.toPandas(), P.first_predictions(P.predict_user_based(neighbors, ratings, key="user_id"), 7).toPandas())
+
+
+def test_item_based_lists_equal_rows(ratings):
+    neighbors = S.all_pairs_top_k(ratings, "item_id", "user_id", 50, 1).checkpoint()
+    got = P.first_item_based(neighbors, ratings, 7)
+    assert "LeftAnti" not in _plan(got) and got.count() > 1000
+    assert_same_rows(got.toPandas(), P.first_predictions(P.predict_item_based(neighbors, ratings), 7).toPandas())
