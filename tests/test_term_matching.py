@@ -35,3 +35,12 @@ def test_prefixes_of_all_lengths_and_phrases(spark):
 def test_text_is_read_once(spark, data_root):
     plan = text_study.usage_by_zip(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert sum("text:string" in line for line in plan.split("\n") if "ReadSchema" in line) == 1
+
+
+def test_words_that_begin_like_no_term_are_not_looked_up(spark):
+    lexicon = spark.createDataFrame([("beer",), ("Bur*",)], "term string")
+    reviews = spark.createDataFrame([("r", "b", "A BURGER with beers, a Beer")], "review_id string, business_id string, text string")
+    for mode, want in (("insensitive", {"beer", "bur*"}), ("mixed", {"Bur*"})):
+        got = match_terms(reviews, prepare_lexicon(lexicon, case_sensitive=mode == "mixed"), mode)
+        assert {r.term for r in got.collect()} == want
+        assert " IN (" in got._jdf.queryExecution().executedPlan().toString()
