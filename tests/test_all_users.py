@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratescope.operators import predict as P
 from ratescope.operators import similarity as S
+from ratescope.operators.evaluation import user_based_holdout
 from ratescope.plans import recommender
 
 
@@ -48,3 +49,8 @@ def test_item_based_lists_equal_rows(ratings):
     got = P.first_item_based(neighbors, ratings, 7)
     assert "LeftAnti" not in _plan(got) and got.count() > 1000
     assert_same_rows(got.toPandas(), P.first_predictions(P.predict_item_based(neighbors, ratings), 7).toPandas())
+
+
+def test_held_out_ratings_use_the_same_blocks(ratings):
+    plan = _plan(user_based_holdout(ratings, ratings.limit(50)))
+    assert "vals" in plan and "col_id" not in plan
