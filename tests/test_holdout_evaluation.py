@@ -72,3 +72,9 @@ def test_holdout_report(spark, data_root):
     factors = got["latent_factors"]
     assert factors["n_predicted"] == factors["n_held_out"]
     assert math.isfinite(factors["rmse"]) and factors["rmse"] < 2.5
+
+
+def test_split_is_read_from_disk_not_from_the_log(spark, data_root):
+    report = recommender.recommendation_holdout_error(spark, f"{data_root}/sf0.001")
+    files = {f.rsplit("/", 2)[-2] for f in report.inputFiles()}
+    assert "held" in files and "reviews.parquet" not in {f.rsplit("/", 1)[-1] for f in report.inputFiles()}
