@@ -29,10 +29,9 @@ def ngrams(tokens: Column, n: int, leads: list[str] | None = None) -> Column:
     """
     if n == 1:
         return tokens
-    lead_set = F.array(*[F.lit(w) for w in sorted(set(leads))]) if leads is not None else None
 
     def keep(first: Column) -> Column:
-        return F.lit(True) if lead_set is None else F.array_contains(lead_set, F.lower(first))
+        return F.lit(True) if leads is None else F.lower(first).isin(sorted(set(leads)))
 
     if n == 2:
         pairs = F.zip_with(

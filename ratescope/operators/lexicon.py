@@ -96,8 +96,8 @@ def review_postal_codes(reviews: DataFrame, businesses: DataFrame, min_chars: in
 
 def _matching_plan(terms: DataFrame, count_reviews: bool) -> tuple[DataFrame, list[int], int, list[str] | None, list[str] | None]:
     """Broadcast-ready term table, lengths of the prefix terms' stems, longest
-    term in words, the lower-cased first words of multi-word terms and the first
-    letters of all terms, equally many of each (both None when there are too many to list)."""
+    term in words, the lower-cased first words of multi-word terms and the lower-cased
+    first letters of all terms, equally many of each (both None when there are too many to list)."""
     keyed = _term_keys(terms)
     stats = keyed.agg(
         F.count(F.lit(1)).alias("n"),
@@ -121,7 +121,7 @@ def _matching_plan(terms: DataFrame, count_reviews: bool) -> tuple[DataFrame, li
     keyed = keyed.select("term", "n_words", probe.alias("probe"))
     heads = None
     if 0 < n_terms <= MAX_LEAD_WORDS:
-        probes = [r["probe"] for r in keyed.select("probe").collect()]
+        probes = [r["probe"] for r in keyed.select(F.lower("probe").alias("probe")).collect()]
         shortest = min(map(len, probes))
         heads = sorted({p[:shortest] for p in probes})
     if count_reviews:
@@ -156,18 +156,19 @@ def match_words(tokenized: DataFrame, terms: DataFrame, ids: list[str], count_ro
     """``(*ids, term)`` for every term found in the word list ``toks`` of a row; see :func:`match_terms`."""
     keyed, lengths, max_words, leads, heads = _matching_plan(terms, count_rows)
     toks = F.col("toks")
+    single = toks
+    if heads:
+        # Most words begin like no term, and are dropped before the others become rows.
+        n_letters, begins = len(heads[0]), [h.rstrip(WHOLE) for h in heads]
+        single = F.filter(toks, lambda w: F.substring(F.lower(w), 1, n_letters).isin(begins))
     none = [F.array(F.lit(""))] if count_rows else []
-    grams = F.array_distinct(F.concat(*none, *[ngrams(toks, n, leads) for n in range(1, max_words + 1)]))
+    grams = F.array_distinct(F.concat(*none, single, *[ngrams(toks, n, leads) for n in range(2, max_words + 1)]))
     # Words never contain spaces, so a gram's word count is its spaces plus one.
     n_words = F.char_length("gram") - F.char_length(F.replace(F.col("gram"), F.lit(" "), F.lit(""))) + 1
     lowered = F.lower("gram")
     starts = [F.when(F.char_length(lowered) >= length, F.substring(lowered, 1, length)) for length in lengths]
     probes = F.explode(F.array(F.concat("gram", F.lit(WHOLE)), *starts)).alias("probe")
     exploded = tokenized.select(*ids, F.explode(grams).alias("gram"))
-    if heads:
-        # Most words begin like no term, and are dropped before they are looked up.
-        begins = [F.substring(w, 1, len(heads[0])).isin(heads) for w in (F.concat("gram", F.lit(WHOLE)), lowered)]
-        exploded = exploded.where(begins[0] | begins[1] | (F.col("gram") == ""))
     matched = exploded.select(*ids, n_words.alias("n_words"), probes).join(keyed, ["probe", "n_words"])
     return matched.select(*ids, "term").distinct()
 

@@ -44,3 +44,13 @@ def test_words_that_begin_like_no_term_are_not_looked_up(spark):
         got = match_terms(reviews, prepare_lexicon(lexicon, case_sensitive=mode == "mixed"), mode)
         assert {r.term for r in got.collect()} == want
         assert " IN (" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_words_that_may_match_become_rows(spark):
+    # Made-up words; the lower case of İ has two characters.
+    lexicon = spark.createDataFrame([("a",), ("İz*",), ("kale",), ("hot dog*",)], "term string")
+    reviews = spark.createDataFrame([("r", "b", "A İZMİR KALE; ab hot DOGS " + "x " * 50)], "review_id string, business_id string, text string")
+    got = match_terms(reviews, prepare_lexicon(lexicon))
+    assert {r.term for r in got.collect()} == {"a", "i̇z*", "kale", "hot dog*"}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "filter(toks" in next(line for line in plan.split("\n") if "Generate explode(array_distinct" in line)
