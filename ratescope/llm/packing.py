@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ratescope.llm.tokens import encoder
 
 #: Bytes of token ids in one Arrow batch of results.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 class OpenWindows:

@@ -24,7 +24,7 @@ _KNOWN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 class WordIds(dict):
     """From a part of a text without spaces to its ids as 32-bit integers in the machine's (little-endian) order."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 100_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -35,9 +35,10 @@ class WordIds(dict):
 
     def _by_letter(self) -> dict[int, str] | None:
         """How the model spells accented letters, if it may be asked for single words directly."""
-        rules = json.loads(self.tokenizer.to_str())
-        steps = [s["type"] for s in (rules["normalizer"] or {}).get("normalizers", [])]
-        splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+        # Only these two parts are read: the whole file as Python objects takes far more room than the tokenizer.
+        normalizer, splitter = (json.loads(p.__getstate__()) if p else {} for p in (self.tokenizer.normalizer, self.tokenizer.pre_tokenizer))
+        steps = [s["type"] for s in normalizer.get("normalizers", [])]
+        splits = splitter.get("pretokenizers", [])
         if steps != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
             raise ValueError("This tokenizer may join characters across spaces; texts can't be encoded part by part.")
         if splits[0]["pattern"].get("Regex") != _KNOWN_SPLIT:

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from ratescope.llm.packing import pack_documents
 from ratescope.llm.token_counts import context_limits, length_histogram, length_quantiles, tokens_within
-from ratescope.llm.tokens import encoder
+from ratescope.llm.tokens import WordIds, encoder
 
 #: Made-up texts with contractions, accents, combining marks, special tokens and odd spaces.
 TEXTS = [
@@ -82,3 +82,12 @@ def test_histogram_answers_for_every_limit(spark, path):
     assert list(within) == [sum(min(n, limit) for n in lengths) for limit in (1, 100, 5000)]
     assert length_quantiles(context_limits(histogram), [0.5, 1.0]).first() == (sorted(lengths)[(len(lengths) + 1) // 2 - 1], max(lengths))
     assert context_limits(length_histogram(df.limit(0), path)).count() == 0
+
+
+def test_word_cache_is_small_and_changes_no_ids(path):
+    words = WordIds(path)
+    assert words.most <= 100_000
+    few = WordIds(path, most=10)
+    for text in TEXTS:
+        for part in (text or "").split(" "):
+            assert few[part] == words[part] and len(few) <= 11
