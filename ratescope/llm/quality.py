@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +86,17 @@ def _measure(texts: pa.Array) -> list[pa.Array]:
     ]
 
 
+def base_failed(n_words, n_repeat_words):
+    """Whether documents have too few or too often repeated words, for columns and arrays alike."""
+    return (n_words < LEAST_WORDS) | (100 * n_repeat_words > 50 * n_words)
+
+
+def enough_left(n_words, removed_words):
+    """Whether documents aren't depleted without their removed words, for columns and arrays alike."""
+    left = n_words - removed_words
+    return (left >= LEAST_WORDS) & (left >= LEAST_LEFT * n_words)
+
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -111,8 +123,7 @@ def measure_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             yield pa.RecordBatch.from_arrays([*b.columns[:3], *_measure(b.column(3))], schema.names)
 
     found = docs.select(doc_id, F.xxhash64(host), F.xxhash64(text), text).mapInArrow(measure, schema)
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return found.withColumn("base_failed", failed)
+    return found.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
 
 
 def frequent_lines(measured: DataFrame, share: float = LINE_SHARE, least: int = LINE_DOCUMENTS) -> DataFrame:
@@ -165,11 +176,11 @@ def judge_documents(
     measured = materialize(measure_documents(docs, doc_id, text, host), f"{folder}/measures")
     frequent = materialize(frequent_lines(measured), f"{folder}/frequent_lines")
     removed = materialize(removals(measured, frequent), f"{folder}/removals")
-    left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
+    enough = enough_left(F.col("n_words"), F.coalesce("removed_words", F.lit(0)))
     return (
         measured.drop("lines", "line_words")
         .join(removed, ["host_key", "text_key"], "left")
-        .withColumn("kept", ~F.col("base_failed") & (left >= F.greatest(F.lit(LEAST_WORDS), LEAST_LEFT * F.col("n_words"))))
+        .withColumn("kept", ~F.col("base_failed") & enough)
     )
 
 
@@ -190,6 +201,26 @@ def without_lines(texts: pa.Array, lines: list[set[int] | None]) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def cleaned_texts(texts: pa.Array, boilerplate: pa.Array) -> pa.Array:
+    """The texts that the rules keep, without the lines listed for each; null for the others."""
+    n_words, _, _, _, again, own, held = _measure(texts)
+    at, own, held = own.offsets.to_numpy(), own.values.to_numpy(), held.values.to_numpy()
+    gone, removed = [], np.zeros(len(texts), np.int64)
+    for d, lines in enumerate(boilerplate):
+        mine = slice(at[d], at[d + 1])
+        hit = np.isin(own[mine], lines.values.to_numpy()) if lines.is_valid and len(lines.values) else np.zeros(0, bool)
+        removed[d] = held[mine][hit].sum() if hit.any() else 0
+        gone.append(set(own[mine][hit].tolist()) if hit.any() else None)
+    n_words = n_words.to_numpy()
+    kept = ~base_failed(n_words, again.to_numpy()) & enough_left(n_words, removed)
+    changed = np.flatnonzero(kept & np.array([g is not None for g in gone], dtype=bool))
+    stripped = iter(without_lines(texts.take(pa.array(changed)), [gone[d] for d in changed]).to_pylist())
+    mask = np.zeros(len(texts), dtype=bool)
+    mask[changed] = True
+    out = pc.replace_with_mask(texts, pa.array(mask), pa.array(list(stripped), texts.type))
+    return pc.if_else(pa.array(kept), out, pa.scalar(None, texts.type))
+
+
 def clean_documents(
     docs: DataFrame, text: str = "text", host: str = "source", work_dir: str | None = None
 ) -> DataFrame:
@@ -197,25 +228,19 @@ def clean_documents(
 
     Keeps all columns and, but for rejected rows, all rows of ``docs``; only
     ``text`` changes.  Rows with equal host and text share their fate.
+
+    Each document meets the boilerplate of its host, one short list a host, and is
+    judged where it is read.  So texts aren't shuffled, unless hosts are so many that
+    their lists can't be broadcast.
     """
     folder = work_dir or run_folder(docs.sparkSession, "quality")
-    judged = judge_documents(docs, host, text, host, folder)
-    changes = judged.where(~F.col("kept") | F.col("removed_lines").isNotNull()).select(
-        "host_key", "text_key", F.struct("kept", "removed_lines").alias("change")
-    )
-    changes = materialize(changes.dropDuplicates(["host_key", "text_key"]), f"{folder}/changes")
-
-    @F.arrow_udf(T.StringType())
-    def strip(texts: pa.Array, lines: pa.Array) -> pa.Array:
-        return without_lines(texts, [set(x) if x else None for x in lines.to_pylist()])
-
+    measured = materialize(measure_documents(docs, host, text, host).select("host_key", "text_key", "lines"), f"{folder}/lines")
+    lists = frequent_lines(measured).groupBy("host_key").agg(F.collect_list(F.struct("line", "keeper")).alias("frequent"))
+    lists = materialize(lists, f"{folder}/frequent_lines")
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    changed = docs.select(row, F.xxhash64(host).alias("host_key"), F.xxhash64(text).alias("text_key")).join(
-        changes, ["host_key", "text_key"], "left"
-    )
-    cut = F.col("change.removed_lines").isNotNull()
-    cleaned = changed.where(F.coalesce("change.kept", F.lit(True))).select(
-        "row", strip(F.when(cut, F.col(f"row.`{text}`")), "change.removed_lines").alias("stripped"), cut.alias("cut")
-    )
-    kept_text = F.when(F.col("cut"), F.col("stripped")).otherwise(F.col(f"row.`{text}`"))
-    return cleaned.select(*(kept_text.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))
+    met = docs.select(row, F.xxhash64(host).alias("host_key"), F.xxhash64(text).alias("text_key")).join(lists, "host_key", "left")
+    others = F.transform(F.filter("frequent", lambda x: x["keeper"] != F.col("text_key")), lambda x: x["line"])
+    # Called non-deterministic so that the filter below doesn't clean every text a second time.
+    clean = F.arrow_udf(cleaned_texts, T.StringType()).asNondeterministic()
+    cleaned = met.select("row", clean(F.col(f"row.`{text}`"), others).alias("cleaned")).where("cleaned IS NOT NULL")
+    return cleaned.select(*(F.col("cleaned" if c == text else f"row.`{c}`").alias(c) for c in docs.columns))

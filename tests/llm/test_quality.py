@@ -60,3 +60,17 @@ def test_cleaning_keeps_odd_rows_and_columns(spark):
     assert cleaned.columns == df.columns
     assert sorted(r.doc_id for r in cleaned.collect()) == [0, 9, 10, 10]
     assert clean_documents(df.limit(0)).count() == 0
+
+
+def test_cleaning_does_not_shuffle_texts(spark):
+    rows = [*site(), *((i, "too short", f"host{i}") for i in range(1000, 4000))]  # made up
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16000")  # holds a host's list, but not a row for each rejected document
+    try:
+        cleaned = clean_documents(df)
+        assert cleaned.count() > 60
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
