@@ -30,23 +30,22 @@ def ngrams(tokens: Column, n: int, leads: list[str] | None = None) -> Column:
     if n == 1:
         return tokens
 
-    def keep(first: Column) -> Column:
-        return F.lit(True) if leads is None else F.lower(first).isin(sorted(set(leads)))
-
+    if leads is not None:
+        # Few words lead a run, so these are found before any run is put together.
+        lead = F.transform(tokens, lambda w, i: F.when(F.lower(w).isin(sorted(set(leads))), i + 1))
+        starts = F.filter(lead, lambda i: i <= F.size(tokens) - F.lit(n - 1))
+        return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, F.lit(n)), " "))
     if n == 2:
         pairs = F.zip_with(
             tokens,
             F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
-            lambda a, b: F.when(b.isNotNull() & keep(a), F.concat(a, F.lit(" "), b)),
+            lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)),
         )
         return F.array_compact(pairs)
     count = F.size(tokens) - F.lit(n - 1)
     runs = F.transform(
         F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-        lambda i: F.when(
-            (i <= count) & keep(F.element_at(tokens, i)),
-            F.array_join(F.slice(tokens, i, F.lit(n)), " "),
-        ),
+        lambda i: F.when(i <= count, F.array_join(F.slice(tokens, i, F.lit(n)), " ")),
     )
     return F.array_compact(runs)
 

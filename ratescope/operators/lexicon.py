@@ -18,6 +18,10 @@ so a postal code holding a large share of reviews does not overload a task.
 
 from __future__ import annotations
 
+import operator
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,7 +101,7 @@ def review_postal_codes(reviews: DataFrame, businesses: DataFrame, min_chars: in
 def _matching_plan(terms: DataFrame, count_reviews: bool) -> tuple[DataFrame, list[int], int, list[str] | None, list[str] | None]:
     """Broadcast-ready term table, lengths of the prefix terms' stems, longest
     term in words, the lower-cased first words of multi-word terms and the lower-cased
-    first letters of all terms, equally many of each (both None when there are too many to list)."""
+    keys of one-word terms, whole words ending in ``WHOLE`` (both None when there are too many to list)."""
     keyed = _term_keys(terms)
     stats = keyed.agg(
         F.count(F.lit(1)).alias("n"),
@@ -119,16 +123,14 @@ def _matching_plan(terms: DataFrame, count_reviews: bool) -> tuple[DataFrame, li
         ]
     probe = F.when(F.col("is_prefix"), F.lower("key")).otherwise(F.concat("key", F.lit(WHOLE)))
     keyed = keyed.select("term", "n_words", probe.alias("probe"))
-    heads = None
-    if 0 < n_terms <= MAX_LEAD_WORDS:
-        probes = [r["probe"] for r in keyed.select(F.lower("probe").alias("probe")).collect()]
-        shortest = min(map(len, probes))
-        heads = sorted({p[:shortest] for p in probes})
+    singles = None
+    if n_terms <= MAX_LEAD_WORDS:
+        singles = [r["probe"] for r in keyed.where("n_words = 1").select(F.lower("probe").alias("probe")).collect()]
     if count_reviews:
         keyed = keyed.unionByName(keyed.sparkSession.createDataFrame([(None, 1, WHOLE)], "term string, n_words int, probe string"))
     if n_terms <= MAX_BROADCAST_TERMS:
         keyed = F.broadcast(keyed)
-    return keyed, sorted(stats["lengths"]), max_words, leads, heads
+    return keyed, sorted(stats["lengths"]), max_words, leads, singles
 
 
 def match_terms(
@@ -152,22 +154,40 @@ def match_terms(
     return match_words(tokenized, terms, ["review_id", "business_id", *carry], count_reviews)
 
 
+def _may_match(word: F.Column, singles: list[str]) -> F.Column:
+    """Whether a word, ignoring case, is or begins with one of the one-word terms; see :func:`_matching_plan`."""
+    word = F.lower(word)
+    by_length = defaultdict(set)
+    for p in singles:
+        if not p.endswith(WHOLE):
+            by_length[len(p)].add(p)
+    whole = {p.rstrip(WHOLE) for p in singles if p.endswith(WHOLE)}
+    tests = [F.substring(word, 1, n).isin(sorted(stems)) for n, stems in sorted(by_length.items())]
+    if whole:
+        tests.append(word.isin(sorted(whole)))
+    # Most words begin like no term, which one look at their first letters tells.
+    shortest = min(map(len, [*whole, *by_length.get(min(by_length, default=0), ())]))
+    begins = {p[:shortest] for p in singles}
+    return F.substring(word, 1, shortest).isin(sorted(begins)) & reduce(operator.or_, tests)
+
+
 def match_words(tokenized: DataFrame, terms: DataFrame, ids: list[str], count_rows: bool = False) -> DataFrame:
     """``(*ids, term)`` for every term found in the word list ``toks`` of a row; see :func:`match_terms`."""
-    keyed, lengths, max_words, leads, heads = _matching_plan(terms, count_rows)
+    keyed, lengths, max_words, leads, singles = _matching_plan(terms, count_rows)
     toks = F.col("toks")
     single = toks
-    if heads:
-        # Most words begin like no term, and are dropped before the others become rows.
-        n_letters, begins = len(heads[0]), [h.rstrip(WHOLE) for h in heads]
-        single = F.filter(toks, lambda w: F.substring(F.lower(w), 1, n_letters).isin(begins))
+    if singles:
+        # Most words match no term, and are dropped before the others become rows.
+        single = F.filter(toks, lambda w: _may_match(w, singles))
     none = [F.array(F.lit(""))] if count_rows else []
     grams = F.array_distinct(F.concat(*none, single, *[ngrams(toks, n, leads) for n in range(2, max_words + 1)]))
     # Words never contain spaces, so a gram's word count is its spaces plus one.
     n_words = F.char_length("gram") - F.char_length(F.replace(F.col("gram"), F.lit(" "), F.lit(""))) + 1
     lowered = F.lower("gram")
-    starts = [F.when(F.char_length(lowered) >= length, F.substring(lowered, 1, length)) for length in lengths]
-    probes = F.explode(F.array(F.concat("gram", F.lit(WHOLE)), *starts)).alias("probe")
+    # One expression for all lengths: the generated code of one for each is too long for the JVM to compile.
+    fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.char_length(lowered))
+    starts = F.transform(fitting, lambda n: lowered.substr(F.lit(1), n))
+    probes = F.explode(F.concat(F.array(F.concat("gram", F.lit(WHOLE))), starts)).alias("probe")
     exploded = tokenized.select(*ids, F.explode(grams).alias("gram"))
     matched = exploded.select(*ids, n_words.alias("n_words"), probes).join(keyed, ["probe", "n_words"])
     return matched.select(*ids, "term").distinct()

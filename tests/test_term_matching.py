@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from ratescope.operators.lexicon import match_terms, prepare_lexicon, term_usage
+from pyspark.sql import functions as F
+
+from ratescope.operators.lexicon import WHOLE, _may_match, match_terms, prepare_lexicon, term_usage
 from ratescope.plans import text_study
 
 
@@ -54,3 +56,10 @@ def test_only_words_that_may_match_become_rows(spark):
     assert {r.term for r in got.collect()} == {"a", "i̇z*", "kale", "hot dog*"}
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "filter(toks" in next(line for line in plan.split("\n") if "Generate explode(array_distinct" in line)
+
+
+def test_words_that_only_begin_like_a_term_are_dropped(spark):
+    words = ["almost", "ALES", "almonds", "ale", "pho", "phone"]  # made up
+    df = spark.createDataFrame([(w,) for w in words], "word string")
+    kept = df.where(_may_match(F.col("word"), ["ale", "almond", "pho" + WHOLE])).collect()
+    assert [r.word for r in kept] == ["ALES", "almonds", "ale", "pho"]
