@@ -14,16 +14,24 @@ the few candidates.  The dictionary is broadcast only after its size is
 checked.  Only ``(review_id, business_id, term)`` rows are shuffled, never
 review text, and the per-code counts aggregate partially before the shuffle,
 so a postal code holding a large share of reviews does not overload a task.
+
+Usage shares need every review's terms only to count them.  There, a
+dictionary that fits in memory is looked up where the text is read, and a
+review is shuffled as one row with its list of terms.
 """
 
 from __future__ import annotations
 
 import operator
+import re
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratescope.functions.text import WORD_PATTERN, ngrams, whitespace_tokens, words
 from ratescope.operators.relational import first_n_per_key
@@ -37,6 +45,9 @@ MAX_BROADCAST_TERMS = 200_000
 # restrict which word runs are generated; beyond it every run is generated.
 MAX_LEAD_WORDS = 1_000
 
+# Words whose terms each task remembers.
+MAX_KNOWN_WORDS = 100_000
+
 # Ends the key of a whole word; words never contain it.
 WHOLE = " "
 
@@ -193,6 +204,68 @@ def match_words(tokenized: DataFrame, terms: DataFrame, ids: list[str], count_ro
     return matched.select(*ids, "term").distinct()
 
 
+def review_terms(docs: DataFrame, terms: DataFrame, case_mode: str = "insensitive", carry: tuple[str, ...] = ()) -> DataFrame:
+    """What :func:`match_terms` returns with ``count_reviews``, from one shuffled row per review.
+
+    Copies of a review are put together before its terms become rows.  Dictionaries
+    that are too large to be held by every task are joined instead.
+    """
+    entries = _term_keys(terms).select("term", "is_prefix", "n_words", "key").limit(MAX_BROADCAST_TERMS + 1).collect()
+    if len(entries) > MAX_BROADCAST_TERMS:
+        return match_terms(docs, terms, case_mode, carry, count_reviews=True)
+    ignore_case = case_mode == "insensitive"
+    whole, stems, runs = defaultdict(list), defaultdict(list), defaultdict(set)
+    for e in entries:
+        (stems if e.is_prefix else whole)[e.n_words, e.key.lower() if e.is_prefix else e.key].append(e.term)
+        if e.n_words > 1:
+            runs[e.key.split(" ")[0].lower()].add(e.n_words)
+    lengths = defaultdict(set)
+    for n_words, stem in stems:
+        lengths[n_words].add(len(stem))
+    whole, stems, runs, lengths = map(dict, (whole, stems, runs, lengths))
+    ids = ["review_id", "business_id", *carry]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = re.compile(r"\w+").findall
+
+        def matching(gram: str, n_words: int) -> list[str]:
+            lower = gram.lower()
+            found = list(whole.get((n_words, lower if ignore_case else gram), ()))
+            for n in lengths.get(n_words, ()):
+                if n <= len(lower):
+                    found += stems.get((n_words, lower[:n]), ())
+            return found
+
+        leads = set()  # words met so far that begin a longer term
+
+        @lru_cache(MAX_KNOWN_WORDS)
+        def look_up(word: str) -> list[str]:
+            if word.lower() in runs:
+                leads.add(word)
+            return matching(word, 1)
+
+        def terms_of(text: str) -> list[str]:
+            words = split(text)
+            distinct = set(words)
+            found = set().union(*map(look_up, distinct))
+            if not leads.isdisjoint(distinct):
+                for i, word in enumerate(words):
+                    if word in leads:
+                        for n in runs[word.lower()]:
+                            if i + n <= len(words):
+                                found.update(matching(" ".join(words[i : i + n]), n))
+            return sorted(found)
+
+        for batch in batches:
+            found = pa.array([terms_of(text.as_py()) for text in batch.column("text")], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ids), found], [*ids, "terms"])
+
+    schema = T.StructType([*docs.select(*ids).schema, T.StructField("terms", T.ArrayType(T.StringType()))])
+    found = docs.select(*ids, "text").mapInArrow(find, schema)
+    reviews = found.groupBy(*ids).agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
+    return reviews.select(*ids, F.explode(F.concat(F.array(F.lit(None).cast("string")), "terms")).alias("term"))
+
+
 def docs_per_group(reviews: DataFrame, businesses: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Number of distinct qualifying reviews per postal code."""
     keys = qualifying_reviews(reviews, min_chars).select("review_id", "business_id").distinct()
@@ -220,6 +293,20 @@ def term_usage(
 ) -> DataFrame:
     """``postal_code, term, n_hits, n_docs, usage`` for every code and term
     with at least one hit; ``usage = n_hits / n_docs``.
+    """
+    return usage_shares(term_counts(reviews, businesses, lexicon, min_chars, case_mode, prefilter), "postal_code")
+
+
+def term_counts(
+    reviews: DataFrame,
+    businesses: DataFrame,
+    lexicon: DataFrame,
+    min_chars: int = MIN_CHARS,
+    case_mode: str = "insensitive",
+    prefilter: bool = False,
+) -> DataFrame:
+    """``postal_code, term, n_hits``: reviews of each code that mention a term, and
+    with a null term all qualifying reviews of the code.
 
     With ``prefilter`` the reviews are first restricted to the given venues,
     so text of other venues is never matched; use it when ``businesses`` is
@@ -229,15 +316,15 @@ def term_usage(
     docs = qualifying_reviews(reviews, min_chars)
     pl = places(businesses)
     docs = docs.join(pl.select("business_id"), "business_id", "left_semi") if prefilter else spread(docs)
-    return _usage(match_terms(docs, terms, case_mode, count_reviews=True).join(pl, "business_id"), "postal_code")
+    hits = review_terms(docs, terms, case_mode).join(pl, "business_id")
+    return hits.groupBy("postal_code", "term").agg(F.count(F.lit(1)).alias("n_hits"))
 
 
-def _usage(hits: DataFrame, *by: str) -> DataFrame:
-    """``n_hits, n_docs, usage`` per group and term, from hits that count reviews as well.
+def usage_shares(counts: DataFrame, *by: str) -> DataFrame:
+    """``n_hits, n_docs, usage`` per group and term, from counts whose null term stands for all reviews.
 
     The window holds one row for each term that the group uses.
     """
-    counts = hits.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n_hits"))
     n_docs = F.max(F.when(F.col("term").isNull(), F.col("n_hits"))).over(Window.partitionBy(*by))
     return counts.withColumn("n_docs", n_docs).where(F.col("term").isNotNull()).select(
         *by, "term", "n_hits", "n_docs", (F.col("n_hits") / F.col("n_docs")).alias("usage")
@@ -276,10 +363,18 @@ def weekly_term_usage(
 ) -> DataFrame:
     """``postal_code, week, term, n_hits, n_docs, usage`` per postal code and
     review week, for codes and weeks with at least one hit."""
+    return usage_shares(weekly_term_counts(reviews, businesses, lexicon, min_chars), "postal_code", "week")
+
+
+def weekly_term_counts(
+    reviews: DataFrame, businesses: DataFrame, lexicon: DataFrame, min_chars: int = MIN_CHARS
+) -> DataFrame:
+    """:func:`term_counts` per postal code and review week."""
     docs = spread(dated_reviews(reviews, min_chars))
     terms = prepare_lexicon(lexicon)
     pl = places(businesses)
-    return _usage(match_terms(docs, terms, carry=("week",), count_reviews=True).join(pl, "business_id"), "postal_code", "week")
+    hits = review_terms(docs, terms, carry=("week",)).join(pl, "business_id")
+    return hits.groupBy("postal_code", "week", "term").agg(F.count(F.lit(1)).alias("n_hits"))
 
 
 def top_terms_per_group(usage: DataFrame, k: int = TOP_TERMS) -> DataFrame:

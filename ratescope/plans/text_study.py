@@ -102,6 +102,16 @@ def frequent_phrases_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_phrases(reviews, businesses, L.prepare_lexicon(lexicon))
 
 
+def _usage_and_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Term usage where terms occur, the postal codes with reviews, and the terms.
+
+    The counts behind the first two are written once, so that reviews are read once.
+    """
+    reviews, businesses, lexicon = _inputs(spark, data_dir)
+    counts = materialize(L.term_counts(reviews, businesses, lexicon), run_folder(spark, "term_counts"))
+    return L.usage_shares(counts, "postal_code"), counts.where("term IS NULL").select("postal_code"), L.prepare_lexicon(lexicon)
+
+
 def _aligned(spark: SparkSession, data_dir: str, fill_zero: bool = True):
     reviews, businesses, lexicon = _inputs(spark, data_dir)
     terms = L.prepare_lexicon(lexicon)
@@ -122,14 +132,13 @@ def zscore_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def association_tests(spark: SparkSession, data_dir: str, fill_zero: bool = True) -> DataFrame:
-    """Correlation tests of every term as a plan (no write)."""
+    """Correlation tests of every term as a plan over the written term counts."""
     if not fill_zero:
         aligned, terms = _aligned(spark, data_dir, fill_zero)
         return A.term_tests(A.term_correlation(aligned), terms)
-    reviews, businesses, lexicon = _inputs(spark, data_dir)
-    terms = L.prepare_lexicon(lexicon)
-    hits = L.term_usage(reviews, businesses, lexicon).withColumnRenamed("postal_code", "point")
-    outcomes = A.outcome_groups(outcome_by_zip(spark, data_dir), L.docs_per_group(reviews, businesses))
+    usage, codes, terms = _usage_and_codes(spark, data_dir)
+    hits = usage.withColumnRenamed("postal_code", "point")
+    outcomes = A.outcome_groups(outcome_by_zip(spark, data_dir), codes)
     return A.term_tests(A.correlation_from_hits(hits, outcomes.withColumnRenamed("zip", "point"), terms, []), terms)
 
 
@@ -141,12 +150,13 @@ def weekly_term_outcome_association(spark: SparkSession, data_dir: str) -> DataF
     corrected for all tests made.
     """
     reviews, businesses, lexicon = _inputs(spark, data_dir)
+    counts = materialize(L.weekly_term_counts(reviews, businesses, lexicon), run_folder(spark, "weekly_term_counts"))
     outcome = weekly_bed_usage_by_zip(spark, data_dir).select(
         F.col("zip").alias("postal_code"), F.col("collection_week").alias("point"), F.col("mean_usage").alias("outcome")
     )
-    weeks = L.reviews_per_week(reviews, businesses).withColumnRenamed("week", "point")
-    outcome = outcome.join(weeks.select("postal_code", "point"), ["postal_code", "point"], "left_semi")
-    hits = L.weekly_term_usage(reviews, businesses, lexicon).withColumnRenamed("week", "point")
+    weeks = counts.where("term IS NULL").select("postal_code", F.col("week").alias("point"))
+    outcome = outcome.join(weeks, ["postal_code", "point"], "left_semi")
+    hits = L.usage_shares(counts, "postal_code", "week").withColumnRenamed("week", "point")
     tests = A.correlation_from_hits(hits, outcome, L.prepare_lexicon(lexicon), ["postal_code"])
     tests = materialize(tests, run_folder(spark, "weekly_term_correlation"))
     p = t_test_p_value(F.col("r"), F.col("n"))

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ratescope.operators.lexicon import WHOLE, _may_match, match_terms, prepare_lexicon, term_usage
+from ratescope.operators.lexicon import WHOLE, _may_match, match_terms, prepare_lexicon, review_terms, term_usage
 from ratescope.plans import text_study
 
 
@@ -63,3 +63,22 @@ def test_words_that_only_begin_like_a_term_are_dropped(spark):
     df = spark.createDataFrame([(w,) for w in words], "word string")
     kept = df.where(_may_match(F.col("word"), ["ale", "almond", "pho" + WHOLE])).collect()
     assert [r.word for r in kept] == ["ALES", "almonds", "ale", "pho"]
+
+
+def test_terms_of_whole_reviews_are_those_of_the_join(spark):
+    # Made-up reviews; "r0" was delivered with two texts, and one review has no word.
+    terms = ["a", "İz*", "Kale", "hot dog*", "hot*", "Hot-Dog", "ice cream now", "ice*", "*", "ΟΔΟΣ", "x_1", "²*"]
+    texts = ["A İZMİR KALE; hot\nHOT-dogs", "Hot hot dog, Hot Dog", "ICE  cream now", "ice cream", "ΟΔΟΣ.α x_1 ²nd", "?!", "Kale hot Dog"]
+    rows = [(f"r{i}", "b", t) for i, t in enumerate(texts)]
+    reviews = spark.createDataFrame([*rows, rows[1], ("r0", "b", "ice a"), ("r0", None, "a")], "review_id string, business_id string, text string")
+    lexicon = spark.createDataFrame([(t,) for t in terms], "term string")
+    for mode in ("insensitive", "mixed"):
+        prepared = prepare_lexicon(lexicon, case_sensitive=mode == "mixed")
+        got, want = ([tuple(r) for r in found.collect()] for found in (review_terms(reviews, prepared, mode), match_terms(reviews, prepared, mode, count_reviews=True)))
+        assert len(got) == len(set(got)) > 20 and set(got) == set(want)
+
+
+def test_association_jobs_read_reviews_once(spark, data_root):
+    # The counts are written before, so what is left reads no text.
+    for job in (text_study.top_correlated_terms,):
+        assert "text:string" not in job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
