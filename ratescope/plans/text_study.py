@@ -169,12 +169,12 @@ def _hits_and_outcomes(spark: SparkSession, data_dir: str, job: str) -> tuple[Da
 
     Negative outcomes come from an unrecognised missing value and are left out.
     """
-    reviews, businesses, lexicon = _inputs(spark, data_dir)
+    usage, codes, terms = _usage_and_codes(spark, data_dir)
     folder = run_folder(spark, job)
-    hits = materialize(L.term_usage(reviews, businesses, lexicon).select(F.col("postal_code").alias("point"), "term", "usage"), f"{folder}/usage")
-    outcomes = A.outcome_groups(outcome_by_zip(spark, data_dir), L.docs_per_group(reviews, businesses)).where("outcome >= 0")
+    hits = materialize(usage.select(F.col("postal_code").alias("point"), "term", "usage"), f"{folder}/usage")
+    outcomes = A.outcome_groups(outcome_by_zip(spark, data_dir), codes).where("outcome >= 0")
     outcomes = materialize(outcomes.withColumnRenamed("zip", "point"), f"{folder}/outcomes")
-    return hits, outcomes, L.prepare_lexicon(lexicon)
+    return hits, outcomes, terms
 
 
 def predict_bed_usage_from_terms(spark: SparkSession, data_dir: str) -> DataFrame:
