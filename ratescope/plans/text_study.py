@@ -113,12 +113,8 @@ def _usage_and_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def _aligned(spark: SparkSession, data_dir: str, fill_zero: bool = True):
-    reviews, businesses, lexicon = _inputs(spark, data_dir)
-    terms = L.prepare_lexicon(lexicon)
-    usage = L.term_usage(reviews, businesses, lexicon)
-    n_docs = L.docs_per_group(reviews, businesses)
-    aligned = A.join_usage_outcome(usage, outcome_by_zip(spark, data_dir), n_docs, terms, fill_zero)
-    return aligned, terms
+    usage, codes, terms = _usage_and_codes(spark, data_dir)
+    return A.join_usage_outcome(usage, outcome_by_zip(spark, data_dir), codes, terms, fill_zero), terms
 
 
 def usage_outcome_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,5 +80,5 @@ def test_terms_of_whole_reviews_are_those_of_the_join(spark):
 
 def test_association_jobs_read_reviews_once(spark, data_root):
     # The counts are written before, so what is left reads no text.
-    for job in (text_study.top_correlated_terms,):
+    for job in (text_study.usage_outcome_pairs, text_study.top_correlated_terms):
         assert "text:string" not in job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
