@@ -352,12 +352,6 @@ def dated_reviews(reviews: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
 
 
-def reviews_per_week(reviews: DataFrame, businesses: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Number of distinct qualifying reviews per postal code and review week."""
-    keys = dated_reviews(reviews, min_chars).select("review_id", "business_id", "week").distinct()
-    return keys.join(places(businesses), "business_id").groupBy("postal_code", "week").agg(F.count(F.lit(1)).alias("n_docs"))
-
-
 def weekly_term_usage(
     reviews: DataFrame, businesses: DataFrame, lexicon: DataFrame, min_chars: int = MIN_CHARS
 ) -> DataFrame:
